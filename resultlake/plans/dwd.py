@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from resultlake.functions.dates import with_year_month_parts
 from resultlake.plans.ods import load_clean_catalog
+from resultlake.functions.cleaning import normalize_chips, to_long_truncated
+from resultlake.functions.text import standardize_null
+from resultlake.operators.reshape import discover_keys, widen_map
+from resultlake.plans.reports import load_documents, runs_of
 
 FACT_TAIL = [
     "test_sponsor", "tested_by", "test_date", "published_date", "updated_date", "license",
@@ -25,3 +29,135 @@ def result_facts(catalog: DataFrame) -> DataFrame:
 
 def dwd_result_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return result_facts(load_clean_catalog(spark, input_dir))
+
+# Dimensions from report sections ----------------------------------------------------------
+
+
+HARDWARE_COLUMNS = [
+    "hardware_avail_date", "processor", "memory", "storage", "cache_1st_level", "cache_2nd_level",
+    "cache_3rd_level", "other_cache", "processor_mhz", "number_of_chips", "number_of_cores",
+    "number_of_enabled_threads_per_core", "cpus_orderable", "cpu_name", "enabled", "max_mhz", "nominal_mhz",
+    "hardware_avail_date_year", "hardware_avail_date_month",
+]
+SOFTWARE_COLUMNS = [
+    "file_system", "parallel", "software_avail_date", "base_pointer_size", "peak_pointer_size", "compiler",
+    "operating_system", "firmware", "other", "power_management", "system_state",
+    "software_avail_date_year", "software_avail_date_month",
+]
+RUN_COLUMNS = [
+    "average_power", "energy_kj", "energy_ratio", "maximum_power", "ratio", "seconds",
+    "benchmark", "copies", "threads", "result_id", "main_benchmark",
+]
+POWER_RENAMES = {
+    "max._power_(w)": "max_power_w",
+    "idle_power_(w)": "idle_power_w",
+    "min._temperature_(c)": "min_temperature_c",
+    "elevation_(m)": "elevation_m",
+}
+POWER_ANALYZER_RENAMES = {"ptdaemon®_version": "ptdaemon_r_version", "ptdaemon™_version": "ptdaemon_tm_version"}
+
+
+def pages_with_section(docs: DataFrame, section: str) -> DataFrame:
+    """Page files whose system information has at least one key in ``section``."""
+    return docs.filter(F.size(F.col("system_info")[section]) > 0)
+
+
+def hardware_dimension(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    hw = pages_with_section(docs, "hardware").select("result_id", F.col("system_info")["hardware"].alias("_hw"))
+    joined = catalog.join(hw, "result_id")
+    joined = with_year_month_parts(joined, ["hardware_avail_date"])
+    return joined.select(
+        "result_id", "system", "hardware_vendor",
+        *[
+            {
+                "cpus_orderable": normalize_chips(F.col("cpus_orderable")).alias("cpus_orderable"),
+                "cpu_name": standardize_null(F.col("_hw")["cpu_name"]).alias("cpu_name"),
+                "enabled": standardize_null(F.col("_hw")["enabled"]).alias("enabled"),
+                "max_mhz": F.col("_hw")["max_mhz"].alias("max_mhz"),
+                "nominal_mhz": to_long_truncated(F.col("_hw")["nominal"]).alias("nominal_mhz"),
+            }.get(c, F.col(c))
+            for c in HARDWARE_COLUMNS
+        ],
+    )
+
+
+def software_dimension(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    sw = pages_with_section(docs, "software").select("result_id", F.col("system_info")["software"].alias("_sw"))
+    joined = with_year_month_parts(catalog.join(sw, "result_id"), ["software_avail_date"])
+    from_report = {"firmware", "other", "power_management", "system_state"}
+    return joined.select(
+        "result_id", "system",
+        *[standardize_null(F.col("_sw")[c]).alias(c) if c in from_report else F.col(c) for c in SOFTWARE_COLUMNS],
+    )
+
+
+def section_dimension(
+    docs: DataFrame, section: str, renames: dict[str, str] | None = None, standardize: bool = True,
+    keys: list[str] | None = None,
+) -> DataFrame:
+    """One row per page with the section; one column per key found on any page."""
+    pages = pages_with_section(docs, section).select("result_id", F.col("system_info")[section].alias("_s"))
+    keys = keys if keys is not None else discover_keys(pages, F.col("_s"))
+    wide = pages.select("result_id", *widen_map(F.col("_s"), keys, renames))
+    if standardize:
+        wide = wide.select(*[standardize_null(F.col(f"`{c}`")).alias(c) for c in wide.columns])
+    return wide
+
+
+def titled_table(docs: DataFrame, map_name: str, keys: list[str] | None = None) -> DataFrame:
+    """One row per extracted page; one column per title found on any page, standardised."""
+    pages = docs.filter(~F.col("failed")).select("result_id", F.col(map_name).alias("_m"))
+    keys = keys if keys is not None else discover_keys(pages, F.col("_m"))
+    wide = pages.select("result_id", *widen_map(F.col("_m"), keys))
+    return wide.select(*[standardize_null(F.col(f"`{c}`")).alias(c) for c in wide.columns])
+
+
+def run_facts(facts: DataFrame, runs: DataFrame, tuning: str) -> DataFrame:
+    """Facts x runs of one tuning on result_id; the run index is not kept."""
+    tuned = runs.filter(F.col("tuning") == tuning).select("result_id", *RUN_COLUMNS[:9])
+    joined = facts.withColumnRenamed("benchmark", "main_benchmark").join(tuned, "result_id")
+    return joined.select("system", "hardware_vendor", *FACT_TAIL, *RUN_COLUMNS)
+
+
+def load_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+    return result_facts(load_clean_catalog(spark, input_dir))
+
+
+def dwd_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
+    return hardware_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
+
+
+def dwd_software(spark: SparkSession, input_dir: str) -> DataFrame:
+    return software_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
+
+
+def dwd_power_analyzer(spark: SparkSession, input_dir: str) -> DataFrame:
+    return section_dimension(load_documents(spark, input_dir), "power_analyzer", POWER_ANALYZER_RENAMES)
+
+
+def dwd_power(spark: SparkSession, input_dir: str) -> DataFrame:
+    return section_dimension(load_documents(spark, input_dir), "power", POWER_RENAMES)
+
+
+def dwd_power_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
+    return section_dimension(load_documents(spark, input_dir), "power-relevant_hardware", standardize=False)
+
+
+def dwd_power_settings(spark: SparkSession, input_dir: str) -> DataFrame:
+    return section_dimension(load_documents(spark, input_dir), "power_settings", standardize=False)
+
+
+def dwd_notes(spark: SparkSession, input_dir: str) -> DataFrame:
+    return titled_table(load_documents(spark, input_dir), "ordinary_notes")
+
+
+def dwd_flags(spark: SparkSession, input_dir: str) -> DataFrame:
+    return titled_table(load_documents(spark, input_dir), "flag_notes")
+
+
+def dwd_base_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "base")
+
+
+def dwd_peak_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "peak")
