@@ -27,6 +27,7 @@ _IMPLIED = {
     "thead": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "tbody": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
     "tfoot": ({"thead", "tbody", "tfoot", "tr", "td", "th"}, {"table"}),
+    "option": ({"option"}, {"select"}),
 }
 _CLOSES_P = frozenset({"p", "div", "table", "pre", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "form", "hr", "blockquote"})
 _P_SCOPE = frozenset({"td", "th", "table", "div", "body"})
