@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from resultlake.operators.html_tree import Document
+from resultlake.session import ship_package
 
 OPTION_SCHEMA = T.StructType(
     [
@@ -52,4 +53,5 @@ def _option_batches(batches):
 
 def extract_options(pages: DataFrame) -> DataFrame:
     """(page_url, html) -> one row per offered suite."""
+    ship_package()
     return pages.select("page_url", "html").mapInArrow(_option_batches, OPTION_SCHEMA)

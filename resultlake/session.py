@@ -42,3 +42,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     rows = df.count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def ship_package() -> None:
+    """Send this package's code with the Python functions Spark runs on executors.
+
+    Executors then need no installed copy of the package; a deployment that
+    installs it everywhere loses nothing.
+    """
+    import resultlake
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(resultlake)
