@@ -50,9 +50,12 @@ def absolute_url(link: Column, base: str = BASE_URL) -> Column:
     )
     segments = F.when(path.startswith("/"), pieces).otherwise(relative)
     base_path_only = F.lit(origin + (parts.path or "/"))
+    # Plain absolute paths (no dot segments) need no segment resolution.
+    plain = link.startswith("/") & ~link.startswith("//") & ~link.rlike(r"(^|/)\.\.?(/|$|[?#])")
     return (
         F.when(link.isNull(), F.lit(None).cast("string"))
         .when(link == "", F.lit(base))
+        .when(plain, F.concat(F.lit(origin), link))
         .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), link)
         .when(link.startswith("//"), F.concat(F.lit(parts.scheme + ":"), link))
         .when(path == "", F.concat(base_path_only, rest))

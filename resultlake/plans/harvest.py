@@ -29,16 +29,17 @@ RAW_CATALOG_COLUMNS = ["suite", "row_index", "result_id", *UPSTREAM_CELLS, *LINK
 
 def harvest(dump: DataFrame) -> DataFrame:
     """The raw catalog: one row per current line, none dropped (a NULL identity included)."""
-    lines = current_rows(dump)
-    indexed = dense_index(lines, "suite", "dump_pos", dedupe=LINE_KEY)
-    parsed = indexed.withColumn("_anchors", anchors(F.col("disclosure")))
-    return parsed.select(
-        "suite",
-        "row_index",
+    lines = current_rows(dump).withColumn("_anchors", anchors(F.col("disclosure")))
+    # Anchors are parsed map-side, before the numbering shuffle, so the exchange
+    # separates the regular expressions from every later use of their results.
+    parsed = lines.select(
+        *LINE_KEY,
         result_id_from_anchors(F.col("_anchors")).alias("result_id"),
         *UPSTREAM_CELLS,
         *[c.alias(name) for name, c in link_columns(F.col("_anchors")).items()],
     )
+    indexed = dense_index(parsed, "suite", "dump_pos", dedupe=LINE_KEY)
+    return indexed.select("suite", "row_index", "result_id", *UPSTREAM_CELLS, *LINK_COLUMNS)
 
 
 def line_index(dump: DataFrame) -> DataFrame:

@@ -1,0 +1,51 @@
+"""Operational tables materialised once per session and input version.
+
+Most warehouse and report jobs start from the clean catalog or the extracted
+report documents.  Instead of re-parsing every page for each of them, the
+operational table is written once to the shared checkpoint folder and read
+back, the same hand-off the layered jobs make through stored tables.  The key
+is the input files' paths, sizes and modification times, so a changed input
+is rebuilt.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from resultlake.session import fresh_path
+
+_STORED: dict[tuple, str] = {}
+
+
+def input_signature(spark: SparkSession, path: str) -> tuple:
+    """(file path, size, modification time) of every file under ``path``, sorted."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return (path,)
+    files = fs.listFiles(root, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def materialized(
+    spark: SparkSession, name: str, input_dir: str, tables: tuple[str, ...], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Build ``name`` from ``tables`` of ``input_dir`` at most once per session and input version."""
+    key = (
+        spark.sparkContext.applicationId,
+        name,
+        tuple(input_signature(spark, f"{input_dir.rstrip('/')}/{t}.parquet") for t in tables),
+    )
+    path = _STORED.get(key)
+    if path is None:
+        path = fresh_path(spark, name)
+        build().write.parquet(path)
+        _STORED[key] = path
+    return spark.read.parquet(path)

@@ -25,6 +25,7 @@ from resultlake.functions.cleaning import (
 from resultlake.functions.dates import year_month
 from resultlake.functions.links import absolute_url
 from resultlake.plans.harvest import UPSTREAM_CELLS, harvest
+from resultlake.plans.materialized import materialized
 from resultlake.settings import BASE_URL, DATE_FORMATS, PLACEHOLDER_MASKS, SENTINEL, SPONSOR_ALIASES
 from resultlake.sources.tables import read_table
 
@@ -117,8 +118,13 @@ def catalog_from_dump(dump: DataFrame, **options) -> DataFrame:
 
 
 def load_clean_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    return catalog_from_dump(read_table(spark, input_dir, "catalog_dump"))
+    """The clean catalog of ``input_dir``, built once per session and input version."""
+    return materialized(
+        spark, "clean-catalog", input_dir, ("catalog_dump",),
+        lambda: catalog_from_dump(read_table(spark, input_dir, "catalog_dump")),
+    )
 
 
 def ods_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    return load_clean_catalog(spark, input_dir)
+    """The whole cleaning job, computed from the dump (never served from a stored copy)."""
+    return catalog_from_dump(read_table(spark, input_dir, "catalog_dump"))

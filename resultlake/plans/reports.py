@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from resultlake.functions.text import path_result_id
 from resultlake.operators.report_extract import DOCUMENT_SCHEMA, extract_documents
 from resultlake.operators.reshape import flatten_runs
+from resultlake.plans.materialized import materialized
 from resultlake.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ["path", "result_id", *[f.name for f in DOCUMENT_SCHEMA.fields if f.name != "path"]]
@@ -89,14 +90,19 @@ def runs_of(docs: DataFrame) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    return report_documents(read_table(spark, input_dir, "report_pages"))
+    """The report documents of ``input_dir``, extracted once per session and input version."""
+    return materialized(
+        spark, "report-documents", input_dir, ("report_pages",),
+        lambda: report_documents(read_table(spark, input_dir, "report_pages")),
+    )
 
 
 # Jobs over a landing folder ---------------------------------------------------------------
 
 
 def extract_reports(spark: SparkSession, input_dir: str) -> DataFrame:
-    return load_documents(spark, input_dir)
+    """The whole extraction job: every page parsed (never served from a stored copy)."""
+    return report_documents(read_table(spark, input_dir, "report_pages"))
 
 
 def report_identity(spark: SparkSession, input_dir: str) -> DataFrame:

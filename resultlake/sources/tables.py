@@ -16,9 +16,26 @@ LANDING_TABLES = (
 )
 
 
+# Tables whose size grows with the number of results.
+GROWING_TABLES = ("catalog_dump", "report_pages", "file_inventory")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer tasks than the cluster has.
+
+    A landing file written with few row groups gives few scan tasks; the heavy
+    per-row work after it (anchor and HTML parsing) would then run on a few
+    cores.  At scale the scan already has more tasks than cores and this is a
+    no-op, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read landing table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``)."""
-    return spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
