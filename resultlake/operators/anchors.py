@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from resultlake.functions.text import strip_ws
 from resultlake.settings import FILE_TYPES
 
-_ANCHOR = r"(?is)<a\b[^>]*?\bhref\s*=\s*([^\s>]*)[^>]*>(.*?)</a\s*>"
+# An anchor with an href attribute: group 1 is the href value, group 2 the anchor text.
+ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*([^\s>]*)[^>]*>(.*?)</a\s*>"
 
 
 def anchors(disclosure: Column) -> Column:
     """Array of structs (href, label) in cell order; NULL or anchor-free cells give an empty array."""
     cell = F.coalesce(F.replace(disclosure, F.lit('"'), F.lit("")), F.lit(""))
-    hrefs = F.regexp_extract_all(cell, F.lit(_ANCHOR), 1)
-    texts = F.regexp_extract_all(cell, F.lit(_ANCHOR), 2)
+    hrefs = F.regexp_extract_all(cell, F.lit(ANCHOR_PATTERN), 1)
+    texts = F.regexp_extract_all(cell, F.lit(ANCHOR_PATTERN), 2)
     pairs = F.arrays_zip(hrefs.alias("href"), texts.alias("text"))
     return F.transform(
         pairs,

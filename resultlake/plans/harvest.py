@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resultlake.operators.anchors import ANCHOR_PATTERN as _ANCHOR_PATTERN
 from resultlake.operators.anchors import anchors, explode_anchors, link_columns, result_id_from_anchors
 from resultlake.operators.catalog_lines import LINE_KEY, current_lines, current_rows, dense_index, distinct_lines
 from resultlake.settings import FILE_TYPES
@@ -103,3 +104,51 @@ def pivot_links(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def supported_file_types(spark: SparkSession, input_dir: str) -> DataFrame:
     return suite_file_types(read_table(spark, input_dir, "catalog_dump"))
+
+
+# Reference SQL (DuckDB) over the landing tables, used to check the jobs above ---------------
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+CURRENT_LINES_CTE = f"""
+latest AS (SELECT suite, max(dumped_at) AS dumped_at FROM catalog_dump GROUP BY suite),
+lines AS (
+    SELECT * EXCLUDE (copy_no) FROM (
+        SELECT d.*, row_number() OVER (PARTITION BY d.suite, d.dumped_at, d.dump_pos) AS copy_no
+        FROM catalog_dump d JOIN latest l ON d.suite = l.suite AND d.dumped_at = l.dumped_at
+    ) WHERE copy_no = 1
+),
+indexed AS (SELECT *, row_number() OVER (PARTITION BY suite ORDER BY dump_pos) - 1 AS row_index FROM lines),
+anchor_lists AS (
+    SELECT suite, dump_pos,
+           regexp_extract_all(coalesce(replace(disclosure, '"', ''), ''), '{_ANCHOR_PATTERN}', 1) AS hrefs,
+           regexp_extract_all(coalesce(replace(disclosure, '"', ''), ''), '{_ANCHOR_PATTERN}', 2) AS texts
+    FROM lines
+),
+numbered AS (SELECT suite, dump_pos, hrefs, texts, unnest(generate_series(1, len(hrefs))) AS position FROM anchor_lists),
+links AS (
+    SELECT suite, dump_pos, CAST(position AS INTEGER) AS position,
+           upper({_STRIP.format(x="regexp_replace(texts[position], '<[^>]*>', '', 'g')")}) AS label,
+           hrefs[position] AS href
+    FROM numbered
+)
+"""
+
+ROW_INDEX_SQL = f"WITH {CURRENT_LINES_CTE} SELECT suite, dump_pos, row_index FROM indexed"
+
+ANCHORS_SQL = f"WITH {CURRENT_LINES_CTE} SELECT suite, dump_pos, position, label, href FROM links"
+
+LINK_COLUMNS_SQL = f"""WITH {CURRENT_LINES_CTE}
+SELECT l.suite, l.dump_pos,
+{",".join(f"    coalesce(max_by(k.href, k.position) FILTER (WHERE k.label = '{t}'), '') AS {t.lower()}_link" for t in FILE_TYPES)}
+FROM lines l LEFT JOIN links k ON l.suite = k.suite AND l.dump_pos = k.dump_pos
+GROUP BY l.suite, l.dump_pos"""
+
+RESULT_ID_SQL = f"""WITH {CURRENT_LINES_CTE},
+last_usable AS (
+    SELECT l.suite, l.dump_pos, max_by(k.href, k.position) FILTER (WHERE regexp_matches(k.href, '/.*\\.')) AS href
+    FROM lines l LEFT JOIN links k ON l.suite = k.suite AND l.dump_pos = k.dump_pos
+    GROUP BY l.suite, l.dump_pos
+)
+SELECT suite, dump_pos, replace(regexp_extract(href, '^[^/]*/(.*)\\.[^.]*$', 1), '/', '_') AS result_id FROM last_usable"""
+
+FILE_TYPES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT DISTINCT suite, label AS file_type FROM links"

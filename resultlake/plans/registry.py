@@ -66,3 +66,28 @@ def suite_registry_entries(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def suite_catalog_urls(spark: SparkSession, input_dir: str) -> DataFrame:
     return catalog_urls(read_table(spark, input_dir, "crawl_configs"))
+
+
+# Reference SQL (DuckDB), used to check the jobs above --------------------------------------
+
+_STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
+
+REGISTRY_ENTRIES_SQL = f"""
+SELECT line_no,
+       {_STRIP.format(x="split_part(line, '|', 1)")} AS suite,
+       CASE WHEN contains(line, '|') THEN {_STRIP.format(x="substr(line, strpos(line, '|') + 1)")} END AS full_name
+FROM registry_lines
+WHERE {_STRIP.format(x="line")} <> ''"""
+
+CATALOG_URLS_SQL = f"""
+WITH items AS (
+    SELECT config_id, string_split(suites_to_fetch, ',') AS parts FROM crawl_configs
+), numbered AS (
+    SELECT config_id, parts, unnest(generate_series(1, len(parts))) AS position FROM items
+), suites AS (
+    SELECT config_id, CAST(position AS INTEGER) AS position, split_part({_STRIP.format(x="parts[position]")}, '|', 1) AS suite
+    FROM numbered
+)
+SELECT config_id, position, suite,
+       '{BASE_URL + CATALOG_DUMP_QUERY.split("{suite}")[0]}' || suite || '{CATALOG_DUMP_QUERY.split("{suite}")[1]}' AS catalog_url
+FROM suites"""
