@@ -27,10 +27,15 @@ def _resolve_segments(segments: Column) -> Column:
     last = F.element_at(segments, -1)
     resolved = F.when(last.isin(".", ".."), F.concat(resolved, F.array(F.lit("")))).otherwise(resolved)
     joined = F.array_join(resolved, "/")
-    return F.when(joined == "", F.lit("/")).otherwise(joined)
+    # With a host present the path always starts with "/" (".." above the root is dropped).
+    return F.when(joined.startswith("/"), joined).otherwise(F.concat(F.lit("/"), joined))
 
 
 def absolute_url(link: Column, base: str = BASE_URL) -> Column:
+    has_host = link.rlike(r"^//[^/?#]")
+    original = link
+    # "//" with no host names no authority; what follows is an ordinary path.
+    link = F.when(link.startswith("//") & ~has_host, F.substring(link, 3, 1 << 30)).otherwise(link)
     parts = urlsplit(base)
     origin = f"{parts.scheme}://{parts.netloc}"
     base_dirs = parts.path.split("/") or [""]
@@ -53,11 +58,11 @@ def absolute_url(link: Column, base: str = BASE_URL) -> Column:
     # Plain absolute paths (no dot segments) need no segment resolution.
     plain = link.startswith("/") & ~link.startswith("//") & ~link.rlike(r"(^|/)\.\.?(/|$|[?#])")
     return (
-        F.when(link.isNull(), F.lit(None).cast("string"))
+        F.when(original.isNull(), F.lit(None).cast("string"))
+        .when(original.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), original)
+        .when(has_host, F.concat(F.lit(parts.scheme + ":"), original))
         .when(link == "", F.lit(base))
         .when(plain, F.concat(F.lit(origin), link))
-        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.\-]*:"), link)
-        .when(link.startswith("//"), F.concat(F.lit(parts.scheme + ":"), link))
         .when(path == "", F.concat(base_path_only, rest))
         .otherwise(F.concat(F.lit(origin), _resolve_segments(segments), rest))
     )
