@@ -36,33 +36,49 @@ def current_lines(dump: DataFrame) -> DataFrame:
 
 
 def dense_index(
-    df: DataFrame, group: str, order: str, out: str = "row_index", dedupe: list[str] | None = None
+    df: DataFrame,
+    group: str,
+    order: str,
+    out: str = "row_index",
+    dedupe: list[str] | None = None,
+    buckets: int = 4096,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
-    """Number rows 0, 1, 2, ... within ``group`` in ``order`` order (``order`` distinct per group).
+    """Number rows 0, 1, 2, ... within ``group`` in ``order`` order.
 
     A window over ``group`` alone would send a whole suite to one task, and one
-    suite can hold most of the rows.  Instead the rows are range-partitioned on
-    (group, order), numbered inside each partition, and shifted by the counts of
-    the earlier partitions of the same group.  That offset table has at most
-    (partitions + groups) rows, which is what makes its broadcast safe.
-
-    ``dedupe`` removes copies inside the same range shuffle: the range
-    partitioning on (group, order) already clusters equal keys together.
+    suite can hold most of the rows.  Instead each group's order range is cut
+    into ``buckets`` equal slices (from the group's min and max), rows are
+    numbered inside their (group, slice), and each slice is shifted by the row
+    counts of the earlier slices of its group.  The offset table has at most
+    groups x ``buckets`` rows, which bounds its broadcast; every step is a
+    function of the data alone, so the numbering does not depend on how
+    partitions are planned, coalesced or recomputed.
+
+    With ``dedupe``, rows equal in ``order`` within a group are copies of one
+    line and only one is kept.  ``keys`` is an optional cheaper source of the
+    same (group, order) pairs (e.g. a column-pruned scan), used for the range
+    statistics and slice sizes so the full rows are shuffled only once.
     """
-    ranged = df.repartitionByRange(group, order)
+    pairs = (keys if keys is not None else df).select(group, order)
+    stats = bounded_broadcast(pairs.groupBy(group).agg(F.min(order).alias("_ix_lo"), F.max(order).alias("_ix_hi")))
+    span = F.col("_ix_hi").cast("double") - F.col("_ix_lo").cast("double")
+    position = (F.col(order).cast("double") - F.col("_ix_lo").cast("double")) / span * (buckets - 1)
+    slice_no = F.when(span > 0, F.floor(position)).otherwise(F.lit(0)).cast("int").alias("_ix_slice")
+
+    counted = pairs.distinct() if dedupe else pairs
+    sizes = counted.join(stats, group).select(group, slice_no).groupBy(group, "_ix_slice").agg(F.count(F.lit(1)).alias("_ix_count"))
+    earlier = Window.partitionBy(group).orderBy("_ix_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = F.broadcast(sizes.select(group, "_ix_slice", F.coalesce(F.sum("_ix_count").over(earlier), F.lit(0)).alias("_ix_offset")))
+
+    keyed = df.join(stats, group).withColumn("_ix_slice", slice_no).drop("_ix_lo", "_ix_hi")
+    w = Window.partitionBy(group, "_ix_slice").orderBy(order)
     if dedupe:
-        ranged = ranged.dropDuplicates(dedupe)
-    ranged = (
-        ranged.sortWithinPartitions(group, order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_seq", F.monotonically_increasing_id())
-    )
-    blocks = ranged.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    offsets = F.broadcast(offsets.select("_part", group, "_offset", "_first"))
+        previous = F.lag(F.col(order)).over(w)
+        keyed = keyed.withColumn("_ix_prev", previous).filter(F.col("_ix_prev").isNull() | (F.col("_ix_prev") != F.col(order))).drop("_ix_prev")
+    ranked = keyed.withColumn("_ix_seq", F.row_number().over(w))
     return (
-        ranged.join(offsets, ["_part", group])
-        .withColumn(out, (F.col("_offset") + F.col("_seq") - F.col("_first")).cast("bigint"))
-        .drop("_part", "_seq", "_offset", "_first")
+        ranked.join(offsets, [group, "_ix_slice"])
+        .withColumn(out, (F.col("_ix_offset") + F.col("_ix_seq") - 1).cast("bigint"))
+        .drop("_ix_slice", "_ix_seq", "_ix_offset")
     )

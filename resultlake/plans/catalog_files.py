@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resultlake.plans.harvest import harvest
+from resultlake.plans.harvest import load_raw_catalog
 from resultlake.session import fresh_path
 from resultlake.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from resultlake.sources.tables import read_table
 
 
 def store_raw_catalog(spark: SparkSession, input_dir: str, path: str) -> DataFrame:
     """Write the harvested catalog as CSV under ``path`` and return the re-read table."""
-    write_catalog_csv(harvest(read_table(spark, input_dir, "catalog_dump")), path)
+    write_catalog_csv(load_raw_catalog(spark, input_dir), path)
     return read_catalog_csv(spark, path)
 
 

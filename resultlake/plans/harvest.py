@@ -39,7 +39,8 @@ def harvest(dump: DataFrame) -> DataFrame:
         *UPSTREAM_CELLS,
         *[c.alias(name) for name, c in link_columns(F.col("_anchors")).items()],
     )
-    indexed = dense_index(parsed, "suite", "dump_pos", dedupe=LINE_KEY)
+    keys = current_rows(dump).select("suite", "dump_pos")
+    indexed = dense_index(parsed, "suite", "dump_pos", dedupe=LINE_KEY, keys=keys)
     return indexed.select("suite", "row_index", "result_id", *UPSTREAM_CELLS, *LINK_COLUMNS)
 
 
@@ -82,8 +83,25 @@ def all_dump_lines(dump: DataFrame) -> DataFrame:
 # Jobs over a landing folder ---------------------------------------------------------------
 
 
+def load_raw_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The raw catalog of ``input_dir``, harvested once per session and input version."""
+    from resultlake.plans.materialized import materialized
+
+    return materialized(
+        spark, "raw-catalog", input_dir, ("catalog_dump",),
+        lambda: harvest(read_table(spark, input_dir, "catalog_dump")),
+        partition_by=("suite",),
+    )
+
+
 def harvest_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    return harvest(read_table(spark, input_dir, "catalog_dump"))
+    """The whole harvesting job: the raw catalog, also written as one headed CSV folder per suite."""
+    from resultlake.session import fresh_path
+    from resultlake.sources.catalog_csv import write_catalog_csv
+
+    raw = load_raw_catalog(spark, input_dir)
+    write_catalog_csv(raw, fresh_path(spark, "raw-catalog-csv"))
+    return raw
 
 
 def assign_row_index(spark: SparkSession, input_dir: str) -> DataFrame:

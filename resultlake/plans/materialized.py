@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from resultlake.session import fresh_path
 
 _STORED: dict[tuple, str] = {}
+_COLUMNS: dict[tuple, list[str]] = {}
 
 
 def input_signature(spark: SparkSession, path: str) -> tuple:
@@ -35,7 +36,12 @@ def input_signature(spark: SparkSession, path: str) -> tuple:
 
 
 def materialized(
-    spark: SparkSession, name: str, input_dir: str, tables: tuple[str, ...], build: Callable[[], DataFrame]
+    spark: SparkSession,
+    name: str,
+    input_dir: str,
+    tables: tuple[str, ...],
+    build: Callable[[], DataFrame],
+    partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Build ``name`` from ``tables`` of ``input_dir`` at most once per session and input version."""
     key = (
@@ -46,6 +52,11 @@ def materialized(
     path = _STORED.get(key)
     if path is None:
         path = fresh_path(spark, name)
-        build().write.parquet(path)
+        built = build()
+        built_columns = built.columns
+        built.write.partitionBy(*partition_by).parquet(path)
         _STORED[key] = path
-    return spark.read.parquet(path)
+        _COLUMNS[key] = built_columns
+    df = spark.read.parquet(path)
+    # Partition columns come back last; keep the built column order.
+    return df.select(*[c for c in _COLUMNS.get(key, df.columns)])

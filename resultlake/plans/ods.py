@@ -24,10 +24,9 @@ from resultlake.functions.cleaning import (
 )
 from resultlake.functions.dates import year_month
 from resultlake.functions.links import absolute_url
-from resultlake.plans.harvest import UPSTREAM_CELLS, harvest
+from resultlake.plans.harvest import UPSTREAM_CELLS, harvest, load_raw_catalog
 from resultlake.plans.materialized import materialized
 from resultlake.settings import BASE_URL, DATE_FORMATS, PLACEHOLDER_MASKS, SENTINEL, SPONSOR_ALIASES
-from resultlake.sources.tables import read_table
 
 # Upstream cell -> clean column name, in clean-column order (disclosure cells are dropped).
 CLEAN_NAMES = {
@@ -118,13 +117,15 @@ def catalog_from_dump(dump: DataFrame, **options) -> DataFrame:
 
 
 def load_clean_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clean catalog of ``input_dir``, built once per session and input version."""
+    """The clean catalog table of ``input_dir``: built from the dump, written partitioned by suite
+    once per session and input version, and read back."""
     return materialized(
         spark, "clean-catalog", input_dir, ("catalog_dump",),
-        lambda: catalog_from_dump(read_table(spark, input_dir, "catalog_dump")),
+        lambda: clean_catalog(load_raw_catalog(spark, input_dir)),
+        partition_by=("suite",),
     )
 
 
 def ods_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole cleaning job, computed from the dump (never served from a stored copy)."""
-    return catalog_from_dump(read_table(spark, input_dir, "catalog_dump"))
+    """The whole cleaning job: the stored clean catalog table."""
+    return load_clean_catalog(spark, input_dir)

@@ -54,3 +54,14 @@ def ship_package() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(resultlake)
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the scratch root and read it back.
+
+    Cuts the lineage (a lost executor recomputes from the stored files) and
+    makes the row count a cheap metadata read, e.g. before a broadcast.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

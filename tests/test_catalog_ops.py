@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
 
 from resultlake.operators.catalog_lines import current_lines, dense_index
 from resultlake.plans.harvest import RAW_CATALOG_COLUMNS, UPSTREAM_CELLS, harvest, line_anchors
