@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultlake.functions.dates import with_year_month_parts
-from resultlake.plans.ods import load_clean_catalog
+from resultlake.plans.ods import CLEAN_CATALOG_CTE, load_clean_catalog
 from resultlake.functions.cleaning import normalize_chips, to_long_truncated
 from resultlake.functions.text import standardize_null
 from resultlake.operators.reshape import discover_keys, widen_map
@@ -161,3 +161,21 @@ def dwd_base_runs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dwd_peak_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "peak")
+
+
+# Reference SQL (DuckDB), used to check the jobs above --------------------------------------
+
+
+def _sql_parts(c: str) -> str:
+    return f"TRY_CAST(split_part({c}, '-', 1) AS INTEGER) AS {c}_year, TRY_CAST(split_part({c}, '-', 2) AS INTEGER) AS {c}_month"
+
+
+FACTS_CTE = f"""{CLEAN_CATALOG_CTE},
+facts AS (
+    SELECT result_id, benchmark, system, hardware_vendor, test_sponsor, tested_by, test_date, published_date, updated_date,
+           license, base_result, peak_result, energy_base_result, energy_peak_result,
+           {_sql_parts("updated_date")}, {_sql_parts("test_date")}, {_sql_parts("published_date")}
+    FROM clean_catalog
+)"""
+
+RESULT_FACTS_SQL = f"WITH {FACTS_CTE} SELECT * FROM facts"

@@ -170,3 +170,20 @@ last_usable AS (
 SELECT suite, dump_pos, replace(regexp_extract(href, '^[^/]*/(.*)\\.[^.]*$', 1), '/', '_') AS result_id FROM last_usable"""
 
 FILE_TYPES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT DISTINCT suite, label AS file_type FROM links"
+
+RAW_CATALOG_CTE = f"""{CURRENT_LINES_CTE},
+line_links AS (
+    SELECT l.suite, l.dump_pos,
+           max_by(k.href, k.position) FILTER (WHERE regexp_matches(k.href, '/.*\\.')) AS id_href,
+{",".join(f"           coalesce(max_by(k.href, k.position) FILTER (WHERE k.label = '{t}'), '') AS {t.lower()}_link" for t in FILE_TYPES)}
+    FROM lines l LEFT JOIN links k ON l.suite = k.suite AND l.dump_pos = k.dump_pos
+    GROUP BY l.suite, l.dump_pos
+),
+raw_catalog AS (
+    SELECT i.suite, i.row_index, replace(regexp_extract(ll.id_href, '^[^/]*/(.*)\\.[^.]*$', 1), '/', '_') AS result_id,
+           {", ".join("i." + c for c in UPSTREAM_CELLS)},
+           {", ".join("ll." + c for c in LINK_COLUMNS)}
+    FROM indexed i JOIN line_links ll ON i.suite = ll.suite AND i.dump_pos = ll.dump_pos
+)"""
+
+RAW_CATALOG_SQL = f"WITH {RAW_CATALOG_CTE} SELECT * FROM raw_catalog"

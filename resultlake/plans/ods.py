@@ -24,9 +24,9 @@ from resultlake.functions.cleaning import (
 )
 from resultlake.functions.dates import year_month
 from resultlake.functions.links import absolute_url
-from resultlake.plans.harvest import UPSTREAM_CELLS, harvest, load_raw_catalog
+from resultlake.plans.harvest import RAW_CATALOG_CTE, UPSTREAM_CELLS, harvest, load_raw_catalog
 from resultlake.plans.materialized import materialized
-from resultlake.settings import BASE_URL, DATE_FORMATS, PLACEHOLDER_MASKS, SENTINEL, SPONSOR_ALIASES
+from resultlake.settings import BASE_URL, DATE_FORMATS, NA_TOKENS, PLACEHOLDER_MASKS, SENTINEL, SPONSOR_ALIASES
 
 # Upstream cell -> clean column name, in clean-column order (disclosure cells are dropped).
 CLEAN_NAMES = {
@@ -129,3 +129,62 @@ def load_clean_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
 def ods_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """The whole cleaning job: the stored clean catalog table."""
     return load_clean_catalog(spark, input_dir)
+
+
+# Reference SQL (DuckDB) over the landing tables, used to check the jobs above ---------------
+
+
+def _sql_na(x: str) -> str:
+    return f"(CASE WHEN {x} IN ({', '.join(repr(t) for t in NA_TOKENS)}) THEN NULL ELSE {x} END)"
+
+
+def _sql_clean(raw: str, name: str) -> str:
+    c = _sql_na(raw)
+    if name in SCORE_COLUMNS:
+        c = f"TRY_CAST({c} AS DOUBLE)"
+    elif name in COUNT_COLUMNS:
+        c = (f"(CASE WHEN regexp_matches({c}, '^\\s*[+-]?\\d+\\s*$') THEN TRY_CAST({c} AS BIGINT) "
+             f"ELSE TRY_CAST(trunc(TRY_CAST({c} AS DOUBLE)) AS BIGINT) END)")
+    elif name == "parallel":
+        c = f"({c} IS DISTINCT FROM 'No')"
+    elif name in DATE_COLUMNS:
+        c = (
+            f"strftime(coalesce("
+            f"CASE WHEN regexp_matches({c}, '^[A-Za-z]+-\\d+$') THEN coalesce(try_strptime({c}, '%b-%Y'), try_strptime({c}, '%B-%Y')) END, "
+            f"CASE WHEN regexp_matches({c}, '^[A-Za-z]+ \\d+$') THEN coalesce(try_strptime({c}, '%b %Y'), try_strptime({c}, '%B %Y')) END, "
+            f"CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}$') THEN try_strptime({c}, '%Y-%m') END, "
+            f"CASE WHEN regexp_matches({c}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$') THEN try_strptime({c}, '%Y-%m-%d') END, "
+            f"CASE WHEN regexp_matches({c}, '^\\d+/\\d+/\\d{{4}}$') THEN try_strptime({c}, '%m/%d/%Y') END), '%Y-%m')"
+        )
+    if name in PLACEHOLDER_MASKS:
+        c = f"replace({c}, '{PLACEHOLDER_MASKS[name]}', '{SENTINEL}')"
+    if name in FILLED_COLUMNS:
+        c = f"coalesce({c}, '{SENTINEL}')"
+    if name == "cpus_orderable":
+        c = f"lower(replace({c}, ' ', ''))"
+    if name == "test_sponsor":
+        for alias in SPONSOR_ALIASES:
+            c = f"regexp_replace({c}, '{alias}\\.?', '{alias}.', 'g')"
+    return f"{c} AS {name}"
+
+
+def sql_url(link: str) -> str:
+    """Link resolution for the link forms found in catalogs (empty, absolute, host-relative, plain paths)."""
+    origin = BASE_URL.rstrip("/")
+    return (
+        f"(CASE WHEN {link} = '' THEN '{BASE_URL}' "
+        f"WHEN regexp_matches({link}, '^[A-Za-z][A-Za-z0-9+.\\-]*:') THEN {link} "
+        f"WHEN regexp_matches({link}, '^//[^/?#]') THEN 'https:' || {link} "
+        f"WHEN starts_with({link}, '/') AND NOT regexp_matches({link}, '(^|/)\\.\\.?(/|$|[?#])') THEN '{origin}' || {link} END)"
+    )
+
+
+CLEAN_CATALOG_CTE = f"""{RAW_CATALOG_CTE},
+clean_catalog AS (
+    SELECT suite, row_index, result_id,
+           {", ".join(_sql_clean(raw, name) for raw, name in CLEAN_NAMES.items())},
+           {", ".join(sql_url(link) + " AS " + link for link in CLEAN_LINK_ORDER)}
+    FROM raw_catalog
+)"""
+
+CLEAN_CATALOG_SQL = f"WITH {CLEAN_CATALOG_CTE} SELECT * FROM clean_catalog"
