@@ -107,28 +107,54 @@ class Document:
     """A parsed page: the root element plus every element in document order."""
 
     def __init__(self, page: str):
-        self.elements: list[Element] = []
-        self.root = Element("#document", {}, self.elements, -1)
-        self._stack: list[Element] = [self.root]
+        elements: list[Element] = []
+        self.elements = elements
+        root = Element("#document", {}, elements, -1)
+        self.root = root
+        stack: list[Element] = [root]
+        top = root
         pos = 0
         for m in _TOKEN.finditer(page):
-            if m.start() > pos:
-                self._stack[-1].children.append(_text(page[pos : m.start()]))
+            begin = m.start()
+            if begin > pos:
+                text = page[pos:begin]
+                top.children.append(_html.unescape(text) if "&" in text else text)
             pos = m.end()
             name = m.group(2)
             if name is None:
                 continue
             tag = name.lower()
             if m.group(1):
-                self._end_tag(tag)
-            else:
-                raw = m.group(3)
-                self._start_tag(tag, _attrs(raw), raw.rstrip().endswith("/"))
+                # End tag: close it and everything opened after it; ignore a stray one.
+                if top.tag == tag:
+                    stack.pop()._end = len(elements)
+                    top = stack[-1]
+                    continue
+                for i in range(len(stack) - 1, 0, -1):
+                    if stack[i].tag == tag:
+                        while len(stack) > i:
+                            stack.pop()._end = len(elements)
+                        top = stack[-1]
+                        break
+                continue
+            if tag in _CLOSES_P or tag in _IMPLIED:
+                self._stack = stack
+                self._implied_close(tag)
+                top = stack[-1]
+            raw = m.group(3)
+            el = Element(tag, _attrs(raw) if raw else {}, elements, len(elements))
+            elements.append(el)
+            top.children.append(el)
+            if tag not in VOID and not (raw and raw.rstrip().endswith("/")):
+                stack.append(el)
+                top = el
         if pos < len(page):
-            self._stack[-1].children.append(_text(page[pos:]))
-        while len(self._stack) > 1:
-            self._pop()
-        self.root._end = len(self.elements)
+            text = page[pos:]
+            top.children.append(_html.unescape(text) if "&" in text else text)
+        while len(stack) > 1:
+            stack.pop()._end = len(elements)
+        root._end = len(elements)
+        self._stack = stack
 
     def _pop(self) -> None:
         el = self._stack.pop()
@@ -159,20 +185,6 @@ class Document:
                     self._close_to(i)
                     break
 
-    def _start_tag(self, tag: str, attrs: dict[str, str], self_closing: bool) -> None:
-        self._implied_close(tag)
-        el = Element(tag, attrs, self.elements, len(self.elements))
-        self.elements.append(el)
-        self._stack[-1].children.append(el)
-        if tag not in VOID and not self_closing:
-            self._stack.append(el)
-
-    def _end_tag(self, tag: str) -> None:
-        for i in range(len(self._stack) - 1, 0, -1):
-            if self._stack[i].tag == tag:
-                self._close_to(i)
-                return
-
     def first(self, tag: str, cls: str | None = None) -> Element | None:
         return self.root.find(tag, cls)
 
