@@ -73,7 +73,7 @@ def score_results(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def base_score_predictions(catalog: DataFrame, model_path: str) -> DataFrame:
     rows = score_model_rows(catalog)
     model = fit_score_model(rows)
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     return score_results(PipelineModel.load(model_path), rows)
 
 

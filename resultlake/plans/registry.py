@@ -53,7 +53,7 @@ def write_registry_from_site(site_pages: DataFrame, path: str) -> None:
     with_time = options.join(fetched, "page_url")
     newest = with_time.agg(F.max_by("page_url", "fetched_at").alias("page_url"))
     lines = with_time.join(newest, "page_url").orderBy("position")
-    lines.select(F.concat_ws("|", "suite", "full_name").alias("value")).coalesce(1).write.mode("overwrite").text(path)
+    lines.select(F.concat_ws("|", "suite", "full_name").alias("value")).coalesce(1).write.mode("errorifexists").text(path)
 
 
 def extract_suite_options(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Document collections: nested report documents stored as Parquet or JSON lines.
 
 Reading uses the declared document schema by default, so no key is lost to
-schema sampling; ``infer=True`` reads whatever the files hold.  Writing replaces
-the collection.
+schema sampling; ``infer=True`` reads whatever the files hold.  A collection is
+written once to a new folder; replacing one is a new folder (see ``sources.versioned``).
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ FORMATS = ("parquet", "json")
 def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
-    docs.write.mode("overwrite").format(fmt).save(path)
+    docs.write.mode("errorifexists").format(fmt).save(path)
 
 
 def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:

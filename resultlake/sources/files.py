@@ -44,7 +44,7 @@ def list_stored_files(spark: SparkSession, root: str) -> DataFrame:
 def write_registry_text(entries: DataFrame, path: str) -> None:
     """Write ``suite|full_name`` lines (trimmed, in ``line_no`` order) as one text file."""
     lines = entries.orderBy("line_no").select(F.concat_ws("|", F.trim("suite"), F.trim("full_name")).alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(path)
+    lines.coalesce(1).write.mode("errorifexists").text(path)
 
 
 def read_registry_text(spark: SparkSession, path: str) -> DataFrame:

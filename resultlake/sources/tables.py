@@ -81,11 +81,3 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     df = reader.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
     return spread(df) if name in GROWING_TABLES else df
-
-
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
-    """Replace the table at ``path`` with ``df`` as Parquet."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -1,16 +1,15 @@
 """Streaming ingestion of landed report files.
 
 Both jobs read the landing log as a file stream and process each micro-batch
-with ``foreachBatch``.  A batch writes its output to its own folder
-``batch_id=<n>`` with overwrite, so a batch that is replayed after a stop
-replaces its earlier partial output instead of adding to it; the streaming
-checkpoint records which files each batch consumed.  The stored tables are
-read back by reducing over all batch folders:
+with ``foreachBatch``, which appends the batch's rows, tagged with the batch id,
+to the store; nothing is ever deleted.  A batch replayed after a stop reads
+the same files (the streaming checkpoint records them) and appends the same
+rows again, which the readers below absorb:
 
 * documents: the landing with the greatest ``fetched_at`` per path wins, so
   rows arriving late, or older than what is stored, never replace newer ones;
-* landing counts: sums per (suite, day), and distinct paths counted over the
-  per-batch (suite, day, path) rows, so a path landing in several batches
+* landing counts: each (batch, suite, day, path) row counted once, then sums
+  per (suite, day) and distinct paths, so a path landing in several batches
   counts once.
 """
 
@@ -58,14 +57,14 @@ def ingest_reports(spark: SparkSession, pages_path: str, store: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         docs = latest_per_path(extract_documents(batch))
-        docs.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        docs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(store)
 
     return _run(landing_stream(spark, pages_path), upsert, checkpoint, available_now)
 
 
 def stored_report_documents(spark: SparkSession, store: str) -> DataFrame:
     """The stored documents: newest landing per path over every batch."""
-    docs = latest_per_path(spark.read.parquet(store).drop("batch_id"))
+    docs = latest_per_path(spark.read.parquet(store).drop("batch_id"))  # replayed rows are equal copies
     return docs.withColumn("result_id", path_result_id(F.col("path")))
 
 
@@ -74,13 +73,14 @@ def count_landings(spark: SparkSession, pages_path: str, store: str, checkpoint:
         per_path = batch.groupBy(
             path_suite(F.col("path")).alias("suite"), F.to_date("fetched_at").alias("day"), "path"
         ).agg(F.count(F.lit(1)).alias("landings"), F.sum(F.octet_length("html")).alias("bytes"))
-        per_path.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        per_path.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(store)
 
     return _run(landing_stream(spark, pages_path), append, checkpoint, available_now)
 
 
 def stored_landing_counts(spark: SparkSession, store: str) -> DataFrame:
-    rows = spark.read.parquet(store)
+    # A replayed batch appends the same rows again; count each (batch, suite, day, path) once.
+    rows = spark.read.parquet(store).dropDuplicates(["batch_id", "suite", "day", "path"])
     return rows.groupBy("suite", "day").agg(
         F.sum("landings").cast("bigint").alias("landings"),
         F.count_distinct("path").alias("paths"),
