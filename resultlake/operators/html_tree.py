@@ -60,18 +60,28 @@ def _attrs(raw: str) -> dict[str, str]:
 
 
 class Element:
-    __slots__ = ("tag", "attrs", "children", "_all", "_idx", "_end")
+    __slots__ = ("tag", "_raw", "_attrs", "children", "_all", "_idx", "_end")
 
-    def __init__(self, tag: str, attrs: dict[str, str], all_elements: list, idx: int):
+    def __init__(self, tag: str, raw_attrs: str, all_elements: list, idx: int):
         self.tag = tag
-        self.attrs = attrs
+        self._raw = raw_attrs
+        self._attrs: dict[str, str] | None = None
         self.children: list = []
         self._all = all_elements
         self._idx = idx
         self._end = idx + 1
 
+    @property
+    def attrs(self) -> dict[str, str]:
+        """Attributes, parsed on first use (most elements are never asked)."""
+        if self._attrs is None:
+            self._attrs = _attrs(self._raw) if self._raw else {}
+        return self._attrs
+
     @property
     def classes(self) -> list[str]:
+        if not self._raw:
+            return []
         return (self.attrs.get("class") or "").split()
 
     def has_class(self, name: str) -> bool:
@@ -109,7 +119,7 @@ class Document:
     def __init__(self, page: str):
         elements: list[Element] = []
         self.elements = elements
-        root = Element("#document", {}, elements, -1)
+        root = Element("#document", "", elements, -1)
         self.root = root
         stack: list[Element] = [root]
         top = root
@@ -142,7 +152,7 @@ class Document:
                 self._implied_close(tag)
                 top = stack[-1]
             raw = m.group(3)
-            el = Element(tag, _attrs(raw) if raw else {}, elements, len(elements))
+            el = Element(tag, raw, elements, len(elements))
             elements.append(el)
             top.children.append(el)
             if tag not in VOID and not (raw and raw.rstrip().endswith("/")):
