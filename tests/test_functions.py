@@ -81,3 +81,17 @@ links = st.one_of(relative_links, relative_links.map(lambda s: "/" + s))
 @given(st.lists(links, min_size=1, max_size=20))
 def test_absolute_url_equals_urljoin(spark, values):
     assert one_column(spark, values, absolute_url) == [urljoin(BASE, v) for v in values]
+
+
+texts = st.text(alphabet=st.sampled_from(list("aB. :\t\n -x(")), max_size=12)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(texts, min_size=1, max_size=15))
+def test_slug_matches_the_extractor_and_rules_are_idempotent(spark, values):
+    from resultlake.operators.report_extract import _slug
+
+    assert one_column(spark, values, slug) == [_slug(v) for v in values]
+    for rule in (canonical_sponsor, normalize_chips):
+        once = one_column(spark, values, rule)
+        assert one_column(spark, once, rule) == once

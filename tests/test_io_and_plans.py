@@ -91,3 +91,29 @@ def test_catalog_scan_prunes_columns(spark, odd):
     text = plan_text(line_index(read_table(spark, odd, "catalog_dump")))
     scans = [line for line in text.splitlines() if "FileScan parquet" in line]
     assert scans and all("disclosure" not in line and "system" not in line for line in scans)
+
+
+def test_no_plan_funnels_rows_through_one_partition(spark, odd):
+    from resultlake.plans import harvest, history
+    from resultlake.sources.tables import read_table
+
+    dump = read_table(spark, odd, "catalog_dump")
+    for df in (
+        harvest.harvest(dump),
+        history.revisions(harvest.all_dump_lines(dump)),
+        analytics.vendor_month_rolling(analytics.load_facts(spark, odd)),
+        datasets.dataset_base_details(spark, odd),
+    ):
+        assert "SinglePartition" not in plan_text(df)
+
+
+def test_published_datasets_are_queryable_by_name(spark, odd):
+    root = scratch()
+    layers.build_ods(spark, odd, root)
+    layers.build_dwd(spark, root)
+    counts = dict(map(tuple, layers.build_datasets(spark, odd, root).collect()))
+    assert spark.sql("SELECT count(*) FROM dataset_summary").collect()[0][0] == counts["summary"]
+    by_area = spark.sql(
+        "SELECT application_area, count(*) AS n FROM dataset_base_details GROUP BY application_area"
+    ).collect()
+    assert sum(r.n for r in by_area) == counts["base_details"]
