@@ -92,7 +92,8 @@ def incremental_report_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream the landing log to the end into a fresh store and return the stored documents."""
     store, checkpoint = fresh_path(spark, "report-store"), fresh_path(spark, "report-stream-checkpoint")
     ingest_reports(spark, f"{input_dir.rstrip('/')}/report_pages.parquet", store, checkpoint).awaitTermination()
-    return stored_report_documents(spark, store).select(*INGEST_COLUMNS)
+    docs = stored_report_documents(spark, store).withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
+    return docs.select(*INGEST_COLUMNS)
 
 
 def report_landing_counts(spark: SparkSession, input_dir: str) -> DataFrame:
