@@ -112,3 +112,20 @@ def test_distinct_processor_estimate_is_close(spark, odd):
         e = exact.get(r.vendor)
         if e is not None:
             assert abs(r.processors - e) <= (2 if e < 40 else 0.05 * e)
+
+
+def test_energy_frontier_handles_ties(spark):
+    rows = [  # made-up scores: (row_index, base, energy)
+        (0, 10.0, 5.0),  # dominated: same base as row 1 with less energy
+        (1, 10.0, 6.0),  # dominated: rows 2 and 3 have a higher base and equal energy
+        (2, 12.0, 6.0),  # frontier
+        (3, 12.0, 6.0),  # frontier: an equal twin of row 2 does not dominate it
+        (4, 8.0, 9.0),   # frontier: the most energy
+        (5, 8.0, 1.0),   # dominated
+    ]
+    df = spark.createDataFrame(
+        [("X", "s", i, f"r{i}", b, e) for i, b, e in rows],
+        "benchmark string, suite string, row_index bigint, result_id string, base_result double, energy_base_result double",
+    )
+    got = sorted(r.row_index for r in analytics.energy_frontier(df).collect())
+    assert got == [2, 3, 4]
