@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultlake.functions.dates import with_year_month_parts
-from resultlake.plans.ods import CLEAN_CATALOG_CTE, load_clean_catalog
 from resultlake.functions.cleaning import normalize_chips, to_long_truncated
+from resultlake.functions.dates import with_year_month_parts
 from resultlake.functions.text import standardize_null
 from resultlake.operators.reshape import discover_keys, widen_map
+from resultlake.plans.ods import CLEAN_CATALOG_CTE, load_clean_catalog
 from resultlake.plans.reports import load_documents, runs_of
 
 FACT_TAIL = [
@@ -63,25 +63,23 @@ def pages_with_section(docs: DataFrame, section: str) -> DataFrame:
 
 
 def hardware_dimension(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """Catalog hardware columns joined with each page's hardware section (inner, on result_id)."""
     hw = pages_with_section(docs, "hardware").select("result_id", F.col("system_info")["hardware"].alias("_hw"))
-    joined = catalog.join(hw, "result_id")
-    joined = with_year_month_parts(joined, ["hardware_avail_date"])
-    return joined.select(
-        "result_id", "system", "hardware_vendor",
-        *[
-            {
-                "cpus_orderable": normalize_chips(F.col("cpus_orderable")).alias("cpus_orderable"),
-                "cpu_name": standardize_null(F.col("_hw")["cpu_name"]).alias("cpu_name"),
-                "enabled": standardize_null(F.col("_hw")["enabled"]).alias("enabled"),
-                "max_mhz": F.col("_hw")["max_mhz"].alias("max_mhz"),
-                "nominal_mhz": to_long_truncated(F.col("_hw")["nominal"]).alias("nominal_mhz"),
-            }.get(c, F.col(c))
-            for c in HARDWARE_COLUMNS
-        ],
-    )
+    joined = with_year_month_parts(catalog.join(hw, "result_id"), ["hardware_avail_date"])
+    section = F.col("_hw")
+    derived = {
+        "cpus_orderable": normalize_chips(F.col("cpus_orderable")),
+        "cpu_name": standardize_null(section["cpu_name"]),
+        "enabled": standardize_null(section["enabled"]),
+        "max_mhz": section["max_mhz"],
+        "nominal_mhz": to_long_truncated(section["nominal"]),
+    }
+    columns = [derived[c].alias(c) if c in derived else F.col(c) for c in HARDWARE_COLUMNS]
+    return joined.select("result_id", "system", "hardware_vendor", *columns)
 
 
 def software_dimension(catalog: DataFrame, docs: DataFrame) -> DataFrame:
+    """Catalog software columns joined with each page's software section (inner, on result_id)."""
     sw = pages_with_section(docs, "software").select("result_id", F.col("system_info")["software"].alias("_sw"))
     joined = with_year_month_parts(catalog.join(sw, "result_id"), ["software_avail_date"])
     from_report = {"firmware", "other", "power_management", "system_state"}
