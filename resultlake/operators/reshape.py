@@ -21,6 +21,18 @@ def discover_keys(df: DataFrame, map_col: Column, limit: int = MAX_DISCOVERED_CO
     return sorted(names)
 
 
+def discover_section_keys(df: DataFrame, nested: Column, limit: int = MAX_DISCOVERED_COLUMNS) -> dict[str, list[str]]:
+    """Keys of every section of a map-of-maps column in one distinct pass: section -> sorted keys."""
+    pairs = df.select(F.explode(nested).alias("_section", "_m")).select("_section", F.explode(F.map_keys("_m")).alias("_k")).distinct()
+    rows = pairs.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct section keys; pass explicit key lists")
+    out: dict[str, list[str]] = {}
+    for r in rows:
+        out.setdefault(r["_section"], []).append(r["_k"])
+    return {k: sorted(v) for k, v in out.items()}
+
+
 def widen_map(map_col: Column, keys: list[str], renames: dict[str, str] | None = None) -> list[Column]:
     """One column per key, named by the key (or its rename); a key absent from a row gives NULL."""
     renames = renames or {}

@@ -117,3 +117,20 @@ def test_published_datasets_are_queryable_by_name(spark, odd):
         "SELECT application_area, count(*) AS n FROM dataset_base_details GROUP BY application_area"
     ).collect()
     assert sum(r.n for r in by_area) == counts["base_details"]
+
+
+def test_layer_tables_equal_the_single_table_jobs(spark, odd):
+    from resultlake.plans import dwd
+    from resultlake.sources.versioned import read_current
+
+    root = scratch()
+    layers.build_ods(spark, odd, root)
+    layers.build_dwd(spark, root)
+    for name, job in (("power", dwd.dwd_power), ("power_analyzer", dwd.dwd_power_analyzer), ("notes", dwd.dwd_notes), ("flags", dwd.dwd_flags)):
+        stored = read_current(spark, f"{root}/dwd/{name}")
+        direct = job(spark, odd)
+        assert sorted(stored.columns) == sorted(direct.columns)
+        cols = sorted(direct.columns)
+        assert sorted(map(tuple, stored.select(*[f"`{c}`" for c in cols]).collect())) == sorted(
+            map(tuple, direct.select(*[f"`{c}`" for c in cols]).collect())
+        )
