@@ -187,3 +187,20 @@ raw_catalog AS (
 )"""
 
 RAW_CATALOG_SQL = f"WITH {RAW_CATALOG_CTE} SELECT * FROM raw_catalog"
+
+# Every distinct line of every dump with its result identity (NULL identities dropped).
+ALL_LINES_CTE = f"""
+all_distinct AS (
+    SELECT * EXCLUDE (copy_no) FROM (
+        SELECT d.*, row_number() OVER (PARTITION BY d.suite, d.dumped_at, d.dump_pos) AS copy_no FROM catalog_dump d
+    ) WHERE copy_no = 1
+),
+all_anchor_lists AS (
+    SELECT *, regexp_extract_all(coalesce(replace(disclosure, '"', ''), ''), '{_ANCHOR_PATTERN}', 1) AS _hrefs FROM all_distinct
+),
+all_lines AS (
+    SELECT * EXCLUDE (_hrefs, _href) FROM (
+        SELECT *, replace(regexp_extract(_href, '^[^/]*/(.*)\\.[^.]*$', 1), '/', '_') AS result_id
+        FROM (SELECT *, list_filter(_hrefs, lambda h: regexp_matches(h, '/.*\\.'))[-1] AS _href FROM all_anchor_lists)
+    ) WHERE result_id IS NOT NULL
+)"""

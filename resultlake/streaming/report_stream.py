@@ -100,3 +100,10 @@ def report_landing_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     store, checkpoint = fresh_path(spark, "landing-counts"), fresh_path(spark, "landing-counts-checkpoint")
     count_landings(spark, f"{input_dir.rstrip('/')}/report_pages.parquet", store, checkpoint).awaitTermination()
     return stored_landing_counts(spark, store)
+
+
+# Reference SQL (DuckDB) over the whole landing table: what the stream must end with.
+LANDING_COUNTS_SQL = """
+SELECT split_part(path, '/', 2) AS suite, CAST(fetched_at AS DATE) AS day, count(*) AS landings,
+       count(DISTINCT path) AS paths, CAST(sum(strlen(html)) AS BIGINT) AS bytes
+FROM report_pages GROUP BY 1, 2"""
