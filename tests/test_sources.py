@@ -51,3 +51,12 @@ def test_registry_text_round_trip(spark):
     path = scratch() + "/registry"
     write_registry_text(entries, path)
     assert [tuple(r) for r in read_registry_text(spark, path).collect()] == [(1, "a2030|Suite A"), (2, "b2030|Suite B")]
+
+
+def test_landing_tables_read_with_declared_schemas(spark, odd):
+    from resultlake.sources.tables import LANDING_TABLES, SCHEMAS, read_table
+
+    for name in LANDING_TABLES:
+        df = read_table(spark, odd, name)
+        assert df.schema == SCHEMAS[name]
+        assert df.count() > 0
