@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from resultlake.llm.words import NOT_SPACE, words_of
@@ -36,6 +36,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 FEATURES = ("word_length", "symbols", "repeats", "size")
 # Smallest standard deviation of each feature: keeps estimates regular where most documents agree on a value.
 FLOORS = (0.05, 0.1, 0.3, 0.5)
+D = len(FEATURES)
 # Grid steps per unit for medians and distance ranks.
 GRID = 256
 
@@ -95,25 +96,24 @@ def _chi2_quantile(p: float, d: int) -> float:
 
 def _with_distance(rows: DataFrame, fits: DataFrame) -> DataFrame:
     """Rows with ``d2``, the squared Mahalanobis distance by their group's fit (null without one)."""
-    joined = rows.join(fits, rows["group"].eqNullSafe(fits["of"]), "left").drop("of")
-    d = len(FEATURES)
-    for i in range(d):  # forward substitution with the Cholesky factor
-        rest = sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
-        joined = joined.withColumn(f"z{i}", (F.col("x")[i] - F.col(f"m{i}") - rest) / F.col(f"l{i}{i}"))
-    d2 = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(1, d)), F.col("z0") * F.col("z0"))
-    return joined.withColumn("d2", d2).drop(*fits.columns, *(f"z{i}" for i in range(d)))
+    joined = rows.join(fits, rows["group"].eqNullSafe(fits["of"]), "left")
+    for i in range(D):  # forward substitution with the Cholesky factor
+        rest = "".join(f" - l{i}{k} * z{k}" for k in range(i))
+        joined = joined.withColumn(f"z{i}", F.expr(f"(x[{i}] - m{i}{rest}) / l{i}{i}"))
+    d2 = F.expr(" + ".join(f"z{i} * z{i}" for i in range(D)))
+    return joined.withColumn("d2", d2).drop(*fits.columns, *(f"z{i}" for i in range(D)))
 
 
 def _factored(moments: DataFrame) -> DataFrame:
     """Cholesky factor of each group's covariance, its diagonal raised by the floors."""
-    d = len(FEATURES)
-    for j in range(d):
-        for i in range(j, d):
-            rest = sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
-            value = F.col(f"c{i}{j}") + (FLOORS[i] ** 2 if i == j else 0.0) - rest
-            value = F.sqrt(F.greatest(value, F.lit(FLOORS[i] ** 2 / 4))) if i == j else value / F.col(f"l{j}{j}")
-            moments = moments.withColumn(f"l{i}{j}", value)
-    return moments.select("of", *(f"m{i}" for i in range(d)), *(f"l{i}{j}" for i in range(d) for j in range(i + 1)))
+    for j in range(D):
+        floor = FLOORS[j] ** 2
+        inner = "".join(f" - l{j}{k} * l{j}{k}" for k in range(j))
+        moments = moments.withColumn(f"l{j}{j}", F.expr(f"sqrt(greatest(c{j}{j} + {floor}D{inner}, {floor / 4}D))"))
+        moments = moments.withColumns({
+            f"l{i}{j}": F.expr(f"(c{i}{j}{''.join(f' - l{i}{k} * l{j}{k}' for k in range(j))}) / l{j}{j}") for i in range(j + 1, D)
+        })
+    return moments.select("of", *(f"m{i}" for i in range(D)), *(f"l{i}{j}" for i in range(D) for j in range(i + 1)))
 
 
 def _grid_quantile(rows: DataFrame, keys: list[str], value: Column, share: float) -> DataFrame:
@@ -124,29 +124,27 @@ def _grid_quantile(rows: DataFrame, keys: list[str], value: Column, share: float
 
 def _first_fit(points: DataFrame) -> DataFrame:
     """Medians as centre and median absolute deviations as spread, without correlations."""
-    d = len(FEATURES)
     long = points.select("group", F.posexplode("x").alias("i", "v"))
     centre = _grid_quantile(long, ["group", "i"], F.col("v"), 0.5).withColumnRenamed("q", "m")
     near = long.join(centre.select(F.col("group").alias("g2"), F.col("i").alias("i2"), "m"), F.col("group").eqNullSafe(F.col("g2")) & (F.col("i") == F.col("i2")))
     spread = _grid_quantile(near, ["group", "i", "m"], F.abs(F.col("v") - F.col("m")), 0.5)
     wide = spread.groupBy(F.col("group").alias("of")).agg(
-        *(F.max(F.when(F.col("i") == i, F.col("m"))).alias(f"m{i}") for i in range(d)),
-        *(F.max(F.when(F.col("i") == i, (1.4826 * F.col("q")) ** 2)).alias(f"c{i}{i}") for i in range(d)),
+        *(F.expr(f"max(m) FILTER (WHERE i = {i}) AS m{i}") for i in range(D)),
+        *(F.expr(f"max(power(1.4826D * q, 2)) FILTER (WHERE i = {i}) AS c{i}{i}") for i in range(D)),
+        *(F.expr(f"0D AS c{i}{j}") for i in range(D) for j in range(i)),
     )
-    return _factored(wide.withColumns({f"c{i}{j}": F.lit(0.0) for i in range(d) for j in range(i)}))
+    return _factored(wide)
 
 
 def _concentrate(points: DataFrame, fits: DataFrame, support: float) -> DataFrame:
     """One concentration step: mean and covariance of each group's nearest ``support`` share."""
-    d = len(FEATURES)
     far = F.log(F.col("d2") + 1e-6)
     placed = _with_distance(points, fits)
     cut = _grid_quantile(placed, ["group"], far, support).withColumnRenamed("group", "g2")
     near = placed.join(cut, F.col("group").eqNullSafe(F.col("g2"))).where(F.round(far * GRID) <= F.ceil(F.col("q") * GRID))
-    x = F.col("x")
     moments = near.groupBy(F.col("group").alias("of")).agg(
-        *(F.avg(x[i]).alias(f"m{i}") for i in range(d)),
-        *(F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(d) for j in range(i + 1)),
+        *(F.expr(f"avg(x[{i}]) AS m{i}") for i in range(D)),
+        *(F.expr(f"covar_pop(x[{i}], x[{j}]) AS c{i}{j}") for i in range(D) for j in range(i + 1)),
     )
     return _factored(moments)
 
@@ -161,7 +159,7 @@ def robust_fits(points: DataFrame, support: float = 0.75, steps: int = 4) -> Dat
     for _ in range(steps):
         fits = stage(_concentrate(points, fits, support), "robust-fit")
     middle = _grid_quantile(_with_distance(points, fits), ["group"], F.log(F.col("d2") + 1e-6), 0.5)
-    scale = F.greatest(F.sqrt(F.exp("q") / _chi2_quantile(0.5, len(FEATURES))), F.lit(1.0))
+    scale = F.greatest(F.sqrt(F.exp("q") / _chi2_quantile(0.5, D)), F.lit(1.0))
     scaled = fits.join(middle.withColumnRenamed("group", "g2"), F.col("of").eqNullSafe(F.col("g2")))
     factors = [c for c in fits.columns if c.startswith("l")]
     return stage(scaled.withColumns({c: F.col(c) * scale for c in factors}).select(*fits.columns), "robust-fit")
@@ -196,7 +194,7 @@ def judge(
     pooled = F.struct(F.col("group.lang").alias("lang"), F.lit(None).cast("string").alias("source"), F.lit(True).alias("pooled"))
     homes = stage(
         sizes.select(F.col("group").alias("g0"), F.when(F.col("n") >= min_group, F.col("group")).otherwise(pooled).alias("home"), "n")
-        .withColumn("home_size", F.sum("n").over(_by("home")))
+        .withColumn("home_size", F.sum("n").over(Window.partitionBy("home")))
         .where(F.col("home_size") >= min_group)
         .select("g0", "home"),
         "quality-groups",
@@ -208,7 +206,7 @@ def judge(
         .withColumnRenamed("home", "group")
     )
     fits = robust_fits(placed.where(~F.col("base_failed") & F.col("group").isNotNull()).select("group", "x"), support)
-    limit = _chi2_quantile(confidence, len(FEATURES))
+    limit = _chi2_quantile(confidence, D)
     return _with_distance(placed, fits).select(
         "row",
         "stats",
@@ -218,12 +216,6 @@ def judge(
     )
 
 
-def _by(column: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(column)
-
-
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Statistics and verdict of every document."""
     documents = spark.read.parquet(f"{input_dir}/documents.parquet")

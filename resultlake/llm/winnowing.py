@@ -12,8 +12,6 @@ smallest.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +28,17 @@ def with_marks(rows: DataFrame, text: Column, name: str, gram: int = GRAM, windo
     whole = F.when(F.size(words) > 0, F.array(F.xxhash64(words))).otherwise(F.array().cast("array<bigint>"))
     grams = F.when(F.size(words) < gram, whole).otherwise(F.slice(hashed, 1, F.greatest(F.size(words) - gram + 1, F.lit(0))))
 
-    def smallest(x: Column, i: Column) -> Column:
-        # A hash is some window's minimum when no smaller one comes within a window's width around it.
-        left = F.least(_run(lambda j: F.get(hashes, i - j) < x, window), i)
-        right = F.least(_run(lambda j: F.get(hashes, i + j) <= x, window), F.size(hashes) - 1 - i)
-        return left + right + 1 >= F.least(F.lit(window), F.size(hashes))
-
-    kept = F.filter(F.transform(hashes, lambda x, i: F.when(smallest(x, i), F.struct(i.alias("at"), x.alias("hash")))), lambda m: m.isNotNull())
+    # A hash is some window's minimum when no smaller one comes within a window's width around it.
+    left = f"least(i, {_run(f'get({hashes}, i - {{}}) < x', window)})"
+    right = f"least(size({hashes}) - 1 - i, {_run(f'get({hashes}, i + {{}}) <= x', window)})"
+    smallest = f"{left} + {right} + 1 >= least({window}, size({hashes}))"
+    kept = F.expr(f"filter(transform({hashes}, (x, i) -> IF({smallest}, struct(i AS at, x AS hash), NULL)), m -> m IS NOT NULL)")
     return rows.withColumn(words, words_of(text)).withColumn(hashes, grams).withColumn(name, kept).drop(words, hashes)
 
 
-def _run(stops: Callable[[int], Column], window: int) -> Column:
-    """How many neighbours, from the nearest, come before one that ``stops``; at most ``window - 1``."""
-    length = F.when(stops(1), 0)
-    for j in range(2, window):
-        length = length.when(stops(j), j - 1)
-    return length.otherwise(window - 1)
+def _run(stops: str, window: int) -> str:
+    """How many neighbours, from the nearest, come before one for which ``stops`` holds; at most ``window - 1``."""
+    return f"CASE {' '.join(f'WHEN {stops.format(j)} THEN {j - 1}' for j in range(1, window))} ELSE {window - 1} END"
 
 
 def hashes_of(marks: Column) -> Column:
