@@ -88,7 +88,9 @@ def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         plain = ((ordered >> turn) | (ordered << back) if turn else ordered).view(np.int64)
         return pd.DataFrame({"a": plain[linked], "b": plain[first[linked]]})
 
-    return connected_components(dealt.groupBy("segment", "share").applyInPandas(link, "a long, b long"))
+    # A number of its own, since small rows with much work must not be merged into few tasks.
+    spread = dealt.repartition(segments << shares, "segment", "share")
+    return connected_components(spread.groupBy("segment", "share").applyInPandas(link, "a long, b long"))
 
 
 def _top_bits(code, segment, width: int, segments: int, bits: int):
