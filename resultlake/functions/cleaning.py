@@ -16,13 +16,13 @@ def na_to_null(c: Column, tokens: tuple[str, ...] = NA_TOKENS) -> Column:
 
 
 def to_double(c: Column) -> Column:
-    """Lenient double: unparsable text gives NULL."""
-    return c.try_cast("double")
+    """Lenient double: text that is not a plain decimal number gives NULL (Java suffixes such as ``7f`` too)."""
+    return F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
 
 
 def to_long_truncated(c: Column) -> Column:
     """Lenient bigint that drops a decimal fraction (``2300.5`` gives 2300)."""
-    return F.coalesce(c.try_cast("bigint"), c.try_cast("double").try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), to_double(c).try_cast("bigint"))
 
 
 def to_int_strict(c: Column) -> Column:

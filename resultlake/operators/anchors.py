@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from resultlake.functions.text import strip_ws
 from resultlake.settings import FILE_TYPES
 
-# An anchor with an href attribute: group 1 is the href value, group 2 the anchor text.
-ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*([^\s>]*)[^>]*>(.*?)</a\s*>"
+# An anchor with an href attribute: group 1 is the href value, single-quoted or bare, group 2 the anchor text,
+# which ends with the anchor, before the next one, or with the cell.
+ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*'?((?<=')[^']*|[^\s>]*)[^>]*>(.*?)(?:</a\s*>|(?=<a\b)|\z)"
 
 
 def anchors(disclosure: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from resultlake.session import bounded_broadcast
+from resultlake.session import stored_lookup
 
 LINE_KEY = ["suite", "dumped_at", "dump_pos"]
 
@@ -26,7 +26,7 @@ def current_rows(dump: DataFrame) -> DataFrame:
     The per-suite table is tiny, so it is broadcast after a size check and the
     dump is filtered map-side, before any shuffle.
     """
-    latest = bounded_broadcast(latest_dumps(dump.select("suite", "dumped_at")))
+    latest = stored_lookup(latest_dumps(dump.select("suite", "dumped_at")))
     return dump.join(latest, ["suite", "dumped_at"], "left_semi")
 
 
@@ -61,7 +61,7 @@ def dense_index(
     statistics and slice sizes so the full rows are shuffled only once.
     """
     pairs = (keys if keys is not None else df).select(group, order)
-    stats = bounded_broadcast(pairs.groupBy(group).agg(F.min(order).alias("_ix_lo"), F.max(order).alias("_ix_hi")))
+    stats = stored_lookup(pairs.groupBy(group).agg(F.min(order).alias("_ix_lo"), F.max(order).alias("_ix_hi")))
     span = F.col("_ix_hi").cast("double") - F.col("_ix_lo").cast("double")
     position = (F.col(order).cast("double") - F.col("_ix_lo").cast("double")) / span * (buckets - 1)
     slice_no = F.when(span > 0, F.floor(position)).otherwise(F.lit(0)).cast("int").alias("_ix_slice")
@@ -69,7 +69,7 @@ def dense_index(
     counted = pairs.distinct() if dedupe else pairs
     sizes = counted.join(stats, group).select(group, slice_no).groupBy(group, "_ix_slice").agg(F.count(F.lit(1)).alias("_ix_count"))
     earlier = Window.partitionBy(group).orderBy("_ix_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = F.broadcast(sizes.select(group, "_ix_slice", F.coalesce(F.sum("_ix_count").over(earlier), F.lit(0)).alias("_ix_offset")))
+    offsets = sizes.select(group, "_ix_slice", F.coalesce(F.sum("_ix_count").over(earlier), F.lit(0)).alias("_ix_offset"))
 
     keyed = df.join(stats, group).withColumn("_ix_slice", slice_no).drop("_ix_lo", "_ix_hi")
     w = Window.partitionBy(group, "_ix_slice").orderBy(order)

@@ -5,32 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resultlake.settings import MAX_DISCOVERED_COLUMNS, SENTINEL
+from resultlake.functions.cleaning import to_double
+from resultlake.settings import SENTINEL
 
 
-def discover_keys(df: DataFrame, map_col: Column, limit: int = MAX_DISCOVERED_COLUMNS) -> list[str]:
+def discover_keys(df: DataFrame, map_col: Column) -> list[str]:
     """Distinct keys of a map column over the whole table, sorted.
 
-    The distinct runs distributed; only the key names reach the driver.  A key
-    set beyond ``limit`` stops the job instead of silently dropping columns.
+    Each becomes a column, so the driver needs their names; only these reach it.
     """
-    keys = df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct()
-    names = [r.k for r in keys.limit(limit + 1).collect()]
-    if len(names) > limit:
-        raise ValueError(f"more than {limit} distinct keys; pass an explicit key list")
-    return sorted(names)
+    return sorted(r.k for r in df.select(F.explode(F.map_keys(map_col)).alias("k")).distinct().collect())
 
 
-def discover_section_keys(df: DataFrame, nested: Column, limit: int = MAX_DISCOVERED_COLUMNS) -> dict[str, list[str]]:
+def discover_section_keys(df: DataFrame, nested: Column) -> dict[str, list[str]]:
     """Keys of every section of a map-of-maps column in one distinct pass: section -> sorted keys."""
-    pairs = df.select(F.explode(nested).alias("_section", "_m")).select("_section", F.explode(F.map_keys("_m")).alias("_k")).distinct()
-    rows = pairs.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct section keys; pass explicit key lists")
-    out: dict[str, list[str]] = {}
-    for r in rows:
-        out.setdefault(r["_section"], []).append(r["_k"])
-    return {k: sorted(v) for k, v in out.items()}
+    pairs = df.select(F.explode(nested).alias("section", "m")).select("section", F.explode(F.map_keys("m")).alias("k")).distinct()
+    return {r.section: sorted(r["keys"]) for r in pairs.groupBy("section").agg(F.collect_list("k").alias("keys")).collect()}
 
 
 def widen_map(map_col: Column, keys: list[str], renames: dict[str, str] | None = None) -> list[Column]:
@@ -56,7 +46,7 @@ def _cells(row: Column, header: str, sentinel: str) -> Column:
 
 def _measure(cells: Column, run: Column, sentinel: str) -> Column:
     v = F.try_element_at(cells, run)
-    return F.when(v.isNull() | (v == sentinel), F.lit(0.0)).otherwise(v.try_cast("double"))
+    return F.when(v.isNull() | (v == sentinel), F.lit(0.0)).otherwise(to_double(v))
 
 
 def _count(cells: Column, sentinel: str) -> Column:

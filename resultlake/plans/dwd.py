@@ -11,6 +11,7 @@ from resultlake.functions.text import standardize_null
 from resultlake.operators.reshape import discover_keys, widen_map
 from resultlake.plans.ods import CLEAN_CATALOG_CTE, load_clean_catalog
 from resultlake.plans.reports import load_documents, runs_of
+from resultlake.sources.versioned import stored_as
 
 FACT_TAIL = [
     "test_sponsor", "tested_by", "test_date", "published_date", "updated_date", "license",
@@ -27,6 +28,7 @@ def result_facts(catalog: DataFrame) -> DataFrame:
     return parts.select(*FACT_COLUMNS)
 
 
+@stored_as("dwd_result_facts")
 def dwd_result_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return result_facts(load_clean_catalog(spark, input_dir))
 
@@ -121,42 +123,52 @@ def load_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return result_facts(load_clean_catalog(spark, input_dir))
 
 
+@stored_as("dwd_hardware")
 def dwd_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
     return hardware_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
 
 
+@stored_as("dwd_software")
 def dwd_software(spark: SparkSession, input_dir: str) -> DataFrame:
     return software_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
 
 
+@stored_as("dwd_power_analyzer")
 def dwd_power_analyzer(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power_analyzer", POWER_ANALYZER_RENAMES)
 
 
+@stored_as("dwd_power")
 def dwd_power(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power", POWER_RENAMES)
 
 
+@stored_as("dwd_power_hardware")
 def dwd_power_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power-relevant_hardware", standardize=False)
 
 
+@stored_as("dwd_power_settings")
 def dwd_power_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power_settings", standardize=False)
 
 
+@stored_as("dwd_notes")
 def dwd_notes(spark: SparkSession, input_dir: str) -> DataFrame:
     return titled_table(load_documents(spark, input_dir), "ordinary_notes")
 
 
+@stored_as("dwd_flags")
 def dwd_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     return titled_table(load_documents(spark, input_dir), "flag_notes")
 
 
+@stored_as("dwd_base_runs")
 def dwd_base_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "base")
 
 
+@stored_as("dwd_peak_runs")
 def dwd_peak_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "peak")
 

@@ -73,11 +73,8 @@ def suite_file_types(dump: DataFrame) -> DataFrame:
 
 
 def all_dump_lines(dump: DataFrame) -> DataFrame:
-    """Every distinct line of every dump with its result identity; lines without one are dropped."""
-    lines = distinct_lines(dump)
-    return lines.withColumn("result_id", result_id_from_anchors(anchors(F.col("disclosure")))).filter(
-        F.col("result_id").isNotNull()
-    )
+    """Every distinct line of every dump with its result identity, NULL where it has none."""
+    return distinct_lines(dump).withColumn("result_id", result_id_from_anchors(anchors(F.col("disclosure"))))
 
 
 # Jobs over a landing folder ---------------------------------------------------------------
@@ -90,7 +87,6 @@ def load_raw_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     return materialized(
         spark, "raw-catalog", input_dir, ("catalog_dump",),
         lambda: harvest(read_table(spark, input_dir, "catalog_dump")),
-        partition_by=("suite",),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from resultlake.functions.text import strip_ws
 from resultlake.operators.site_forms import extract_options
+from resultlake.session import fresh_path
 from resultlake.settings import BASE_URL, CATALOG_DUMP_QUERY
 from resultlake.sources.tables import read_table
 
@@ -57,7 +58,10 @@ def write_registry_from_site(site_pages: DataFrame, path: str) -> None:
 
 
 def extract_suite_options(spark: SparkSession, input_dir: str) -> DataFrame:
-    return extract_options(read_table(spark, input_dir, "site_pages"))
+    """Options of every site page; the newest page's are also written as registry text."""
+    pages = read_table(spark, input_dir, "site_pages")
+    write_registry_from_site(pages, fresh_path(spark, "suite-registry"))
+    return extract_options(pages)
 
 
 def suite_registry_entries(spark: SparkSession, input_dir: str) -> DataFrame:

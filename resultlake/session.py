@@ -1,27 +1,23 @@
-"""Session helpers: scratch space on shared storage and size-checked broadcasts."""
+"""Session helpers: scratch space on shared storage and stored tables."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from resultlake.settings import BROADCAST_MAX_ROWS
 
 
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for intermediate tables: the cluster's checkpoint directory.
 
-    The setting is read from the session.  Only a session without one (a test)
-    gets a folder under the local temporary directory.
+    Executors and the driver must both reach it.  Only a session that runs in one
+    process, where both are the same, may leave it unset and gets a folder of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
-        import tempfile
-
         root = tempfile.mkdtemp(prefix="resultlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -36,14 +32,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     spark.sparkContext.setCheckpointDir(scratch_root(spark))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when a count proves it small; otherwise leave it to a shuffle join.
+def stored_lookup(df: DataFrame) -> DataFrame:
+    """Write a small table once and read it back, so that Spark chooses its join by the stored size."""
+    return stage(df, "lookup")
 
-    Used for per-suite and per-type lookup tables, whose size is bounded by the
-    number of suites or file types rather than by the number of results.
-    """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Folder of the stored result tables: the setting ``spark.resultlake.warehouse``, or a folder under the scratch root."""
+    return (spark.conf.get("spark.resultlake.warehouse", None) or f"{scratch_root(spark)}/warehouse").rstrip("/")
 
 
 def ship_package() -> None:

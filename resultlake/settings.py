@@ -39,9 +39,3 @@ PLACEHOLDER_MASKS = {
     "cache_2nd_level": "redacted",
     "cache_3rd_level": "redacted",
 }
-
-# Largest table that may be broadcast to every executor, in rows.
-BROADCAST_MAX_ROWS = 200_000
-
-# Most columns a data-dependent pivot may create before the job stops.
-MAX_DISCOVERED_COLUMNS = 5_000

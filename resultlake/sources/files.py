@@ -9,17 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    """Files below ``root`` with ``name``, the plain path below it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    above = len(fs.makeQualified(path).toString()) + 1
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return files.withColumn("name", F.expr(f"substring(path, {above + 1})"))
+
+
 def read_report_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file under ``folder``: (path, fetched_at, html), the whole file as text.
+    """One row per non-empty file under ``folder``: (path below it, fetched_at, html), the whole file as text.
 
-    ``fetched_at`` is the file's modification time.  Empty files yield no row
-    (they count as missing, like a failed download).
+    ``fetched_at`` is the file's modification time.  Spark's readers pass over
+    empty files, so these count as missing, like a failed download.
     """
-    pages = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return pages.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("value").alias("html"),
+    return _stored(spark, folder).select(
+        F.col("name").alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
+        F.col("content").cast("string").alias("html"),
     )
 
 
@@ -28,14 +36,12 @@ def list_stored_files(spark: SparkSession, root: str) -> DataFrame:
 
     File contents are never read: only the listing columns are selected.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    parts = F.split(F.col("path"), "/")
-    n = F.size(parts)
-    return files.select(
-        F.col("path"),
-        F.element_at(parts, n - 2).alias("suite"),
-        F.element_at(parts, n - 1).alias("file_type"),
-        F.url_decode(F.element_at(parts, n)).alias("file_name"),  # listings percent-encode names
+    parts = F.split(F.col("name"), "/")
+    return _stored(spark, root).select(
+        F.col("name").alias("path"),
+        F.try_element_at(parts, F.lit(-3)).alias("suite"),
+        F.try_element_at(parts, F.lit(-2)).alias("file_type"),
+        F.element_at(parts, -1).alias("file_name"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
     )

@@ -11,9 +11,13 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from resultlake.session import warehouse_root
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,3 +53,16 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
     if not versions:
         raise FileNotFoundError(f"no committed version under {table_path}")
     return spark.read.parquet(versions[-1])
+
+
+def stored_as(table: str) -> Callable:
+    """Make a job store its result as the current version of ``table`` in the warehouse, and return what it stored."""
+
+    def storing(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+        @wraps(job)
+        def run(spark: SparkSession, input_dir: str) -> DataFrame:
+            return spark.read.parquet(write_version(job(spark, input_dir), f"{warehouse_root(spark)}/{table}"))
+
+        return run
+
+    return storing

@@ -34,10 +34,12 @@ PAGES_SCHEMA = T.StructType(
 INGEST_COLUMNS = ["path", "fetched_at", "result_id", "hardware_vendor", "system", "base_result", "failed"]
 
 
-def landing_stream(spark: SparkSession, pages_path: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, pages_path: str, files_per_batch: int | None = None) -> DataFrame:
     """The landing log as a file stream.  A folder is watched for new files; a single file is
     read through its parent folder with a name filter (file streams watch folders)."""
-    reader = spark.readStream.schema(PAGES_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(PAGES_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(pages_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -46,7 +46,7 @@ def test_cleaning_rules(spark):
     assert one_column(spark, sponsors, canonical_sponsor) == ["Hollin Inc.", "Hollin Inc.", "Hollin Inc.orporated", "Other Inc"]
     assert one_column(spark, ["N/A", "NA", "null", " N/A", "x", ""], na_to_null) == [None, None, None, " N/A", "x", None]
     assert one_column(spark, ["2100.5", "NC", "7", None], to_long_truncated) == [2100, None, 7, None]
-    assert one_column(spark, ["10.5", "NC", None], to_double) == [10.5, None, None]
+    assert one_column(spark, ["10.5", "NC", None, "12.5d", "7f", " .5e2 "], to_double) == [10.5, None, None, None, None, 50.0]
 
 
 def test_standardize_null_is_case_sensitive_and_keeps_other_values_untrimmed(spark):

@@ -32,6 +32,19 @@ def test_upserting_dumps_in_any_order_or_twice_gives_the_same_rows(spark, odd):
         assert view_rows(history.current_catalog_view(spark.read.parquet(stored))) == all_at_once
 
 
+def test_a_latest_dump_without_identities_withdraws_what_it_no_longer_lists(spark):
+    cells = {"base_result": "1", "updated": "u", "system": "x", "peak_result": "2", "energy_base_result": "3", "energy_peak_result": "4"}
+    rows = [("02030", 1, '<a href="/r/one.html">HTML</a>', "2022-01-01"), ("02030", 1, "no anchor", "2024-01-01")]  # made-up lines
+    dump = spark.createDataFrame(rows, "suite string, dump_pos long, disclosure string, day string").select(
+        "suite", "dump_pos", "disclosure", F.col("day").cast("timestamp_ntz").alias("dumped_at"), *(F.lit(v).alias(k) for k, v in cells.items())
+    )
+    root = tempfile.mkdtemp(prefix="merge-", dir=os.environ.get("TMPDIR"))
+    (row,) = history.current_catalog_view(history.upsert_dump(spark, None, dump, f"{root}/state")).collect()
+    assert (row.suite, row.result_id, row.withdrawn, row.dumps) == ("02030", "r_one", True, 1)
+    (version,) = history.revisions(all_dump_lines(dump)).collect()
+    assert not version.is_current and version.valid_to.year == 2024
+
+
 def test_revisions_match_a_walk_over_the_dumps(spark, odd):
     dump = read_table(spark, odd, "catalog_dump")
     lines = all_dump_lines(dump)
@@ -42,7 +55,8 @@ def test_revisions_match_a_walk_over_the_dumps(spark, odd):
         dumps.setdefault(r.suite, set()).add(r.dumped_at)
     listed = {}
     for r in sorted(rows, key=lambda r: r.dump_pos):
-        listed[(r.suite, r.result_id, r.dumped_at)] = tuple(getattr(r, c) for c in history.TRACKED)
+        if r.result_id is not None:
+            listed[(r.suite, r.result_id, r.dumped_at)] = tuple(getattr(r, c) for c in history.TRACKED)
     expected = {}
     for suite, times in dumps.items():
         order = sorted(times)

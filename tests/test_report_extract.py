@@ -132,3 +132,12 @@ def test_tree_text_and_class_lookup():
     assert div is not None and div.text() == "xy<z>"
     assert doc.first("span", "c").text() == "t"
     assert doc.first("div", "c") is None
+
+
+def test_a_repeated_section_adds_its_keys_and_keys_lose_outer_dots_and_spaces():
+    # A made-up second hardware table, with a key that has dots and spaces around it.
+    more = "<table><thead><tr><th>Hardware</th></tr></thead><tbody><tr><th> . Extra Key: . </th><td>yes</td></tr></tbody></table>"
+    page = COMBINED.replace('<div class="infobox">', f'<div class="infobox">{more}', 1)
+    sections = dict(extract_page(page)["system_info"])
+    before = dict(dict(extract_page(COMBINED)["system_info"])["hardware"])
+    assert dict(sections["hardware"]) == {"extra_key": "yes", **before}

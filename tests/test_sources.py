@@ -21,16 +21,15 @@ def test_report_files_and_inventory(spark):
     root = scratch()
     os.makedirs(f"{root}/s1/HTML")
     os.makedirs(f"{root}/s1/PDF")
-    with open(f"{root}/s1/HTML/r 1.html", "w") as fh:
+    with open(f"{root}/s1/HTML/a b+c%41.html", "w") as fh:
         fh.write(COMBINED)
     open(f"{root}/s1/HTML/empty.html", "w").close()
     with open(f"{root}/s1/PDF/r 1.pdf", "wb") as fh:
         fh.write(b"%PDF")
     pages = read_report_files(spark, f"{root}/s1/HTML").collect()
-    assert len(pages) == 1 and pages[0].html == COMBINED
-    assert pages[0].path.rsplit("/", 1)[-1] in ("r 1.html", "r%201.html")
+    assert {p.path: p.html for p in pages} == {"a b+c%41.html": COMBINED}
     inventory = {(r.suite, r.file_type, r.file_name): r.size_bytes for r in list_stored_files(spark, root).collect()}
-    assert inventory[("s1", "HTML", "r 1.html")] == len(COMBINED)
+    assert inventory[("s1", "HTML", "a b+c%41.html")] == len(COMBINED)
     assert inventory[("s1", "PDF", "r 1.pdf")] == 4
 
 
