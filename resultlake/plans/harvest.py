@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultlake.operators.anchors import ANCHOR_PATTERN as _ANCHOR_PATTERN
 from resultlake.operators.anchors import anchors, explode_anchors, link_columns, result_id_from_anchors
 from resultlake.operators.catalog_lines import LINE_KEY, current_lines, current_rows, dense_index, distinct_lines
 from resultlake.settings import FILE_TYPES
@@ -122,6 +121,9 @@ def supported_file_types(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over the landing tables, used to check the jobs above ---------------
 
+# Closed anchors with bare or double-quoted links, the only form in well-formed cells.
+_ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*([^\s>]*)[^>]*>(.*?)</a\s*>"
+
 _STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 CURRENT_LINES_CTE = f"""
 latest AS (SELECT suite, max(dumped_at) AS dumped_at FROM catalog_dump GROUP BY suite),
