@@ -1,6 +1,6 @@
 """WARC archives in seekable Zstandard bundles.
 
-Records are grouped into independent Zstandard frames, and every file ends with
+Each task writes one bundle.  Records are grouped into independent Zstandard frames, and every file ends with
 the seek table of the Zstandard seekable format, so one record can be read by
 decompressing one frame.  An index maps record identifiers to file, frame and
 offset within the frame.
@@ -32,8 +32,6 @@ from resultlake.session import fresh_path, ship_package, stage
 MIN_SHARED = 100
 # Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 1 << 20
-# Payload bytes per bundle, about.
-BUNDLE_BYTES = 64 << 20
 SEPARATOR = "꒏"
 SKIPPABLE = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -117,12 +115,10 @@ def write_bundles(pages: DataFrame, path: str, payload: str = "html", key: str =
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(key).cast("string").alias("id"), F.col(key).alias("key"), F.col(uri).alias("uri"), body.alias("payload"))
     described = rows.withColumns({"digest": F.sha2("payload", 256), "length": F.octet_length("payload").cast("long")})
-    # Only identifiers and digests meet by digest; the payloads move once, spread evenly by key.
+    # Only identifiers and digests meet by digest; the payloads move once at most, spread evenly by key.
     brief = stage(described.select("key", "digest", "length"), "payload-digests")
     shared = brief.where(F.col("length") >= MIN_SHARED).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = brief.join(shared, "digest").where("key > first").select("key", "digest", F.col("first").cast("string").alias("first")).distinct()
-    total = brief.agg(F.sum("length")).first()[0] or 0
-    bundles = max(int(total // BUNDLE_BYTES) + 1, 1)
 
     def bundle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def records() -> Iterator[bytes]:
@@ -135,9 +131,8 @@ def write_bundles(pages: DataFrame, path: str, payload: str = "html", key: str =
         for frame in _frames(records()):
             yield pd.DataFrame({"frame": [frame]})
 
-    marked = described.join(revisits, ["key", "digest"], "left").select("key", "id", "uri", "digest", "length", "first", "payload")
-    spread = marked.repartition(bundles, "key").drop("key")
-    spread.mapInPandas(bundle, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    marked = described.join(revisits, ["key", "digest"], "left").select("id", "uri", "digest", "length", "first", "payload")
+    marked.mapInPandas(bundle, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
 
 
 def read_bundles(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
