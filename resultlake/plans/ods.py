@@ -74,36 +74,38 @@ CLEAN_CATALOG_COLUMNS = ["suite", "row_index", "result_id", *CLEAN_NAMES.values(
 assert set(CLEAN_NAMES) == set(UPSTREAM_CELLS) - {"disclosure", "disclosures"}
 
 
-def clean_expressions(
-    base_url: str = BASE_URL,
+def clean_cell(
+    c: F.Column,
+    name: str,
     sentinel: str = SENTINEL,
     sponsor_aliases: tuple[str, ...] = SPONSOR_ALIASES,
     date_formats: tuple[str, ...] = DATE_FORMATS,
-) -> dict[str, F.Column]:
-    """Clean column name -> expression over the raw catalog's columns."""
-    out: dict[str, F.Column] = {}
-    for raw, name in CLEAN_NAMES.items():
-        c = na_to_null(F.col(raw))
-        if name in SCORE_COLUMNS:
-            c = to_double(c)
-        elif name in COUNT_COLUMNS:
-            c = to_long_truncated(c)
-        elif name == "parallel":
-            c = yes_no_to_bool(c)
-        elif name in DATE_COLUMNS:
-            c = year_month(c, date_formats)
-        if name in PLACEHOLDER_MASKS:
-            c = mask_placeholder(c, PLACEHOLDER_MASKS[name], sentinel)
-        if name in FILLED_COLUMNS:
-            c = F.coalesce(c, F.lit(sentinel))
-        if name == "cpus_orderable":
-            c = compact_lower(c)
-        if name == "test_sponsor":
-            c = canonical_sponsor(c, sponsor_aliases)
-        out[name] = c
-    for link in CLEAN_LINK_ORDER:
-        out[link] = absolute_url(F.col(link), base_url)
-    return out
+) -> F.Column:
+    """A raw cell as the clean column ``name`` holds it."""
+    c = na_to_null(c)
+    if name in SCORE_COLUMNS:
+        c = to_double(c)
+    elif name in COUNT_COLUMNS:
+        c = to_long_truncated(c)
+    elif name == "parallel":
+        c = yes_no_to_bool(c)
+    elif name in DATE_COLUMNS:
+        c = year_month(c, date_formats)
+    if name in PLACEHOLDER_MASKS:
+        c = mask_placeholder(c, PLACEHOLDER_MASKS[name], sentinel)
+    if name in FILLED_COLUMNS:
+        c = F.coalesce(c, F.lit(sentinel))
+    if name == "cpus_orderable":
+        c = compact_lower(c)
+    if name == "test_sponsor":
+        c = canonical_sponsor(c, sponsor_aliases)
+    return c
+
+
+def clean_expressions(base_url: str = BASE_URL, **options) -> dict[str, F.Column]:
+    """Clean column name -> expression over the raw catalog's columns; ``options`` go to ``clean_cell``."""
+    cells = {name: clean_cell(F.col(raw), name, **options) for raw, name in CLEAN_NAMES.items()}
+    return cells | {link: absolute_url(F.col(link), base_url) for link in CLEAN_LINK_ORDER}
 
 
 def clean_catalog(raw: DataFrame, **options) -> DataFrame:

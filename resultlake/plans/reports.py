@@ -28,7 +28,12 @@ def latest_per_path(df: DataFrame) -> DataFrame:
 
 def report_documents(pages: DataFrame) -> DataFrame:
     """One document per page file, with ``result_id`` from the file name."""
-    docs = latest_per_path(extract_documents(pages))
+    return newest_documents(extract_documents(pages))
+
+
+def newest_documents(landings: DataFrame) -> DataFrame:
+    """The document of each path's latest landing."""
+    docs = latest_per_path(landings)
     return docs.withColumn("result_id", path_result_id(F.col("path"))).select(*DOCUMENT_COLUMNS)
 
 

@@ -23,6 +23,8 @@ from resultlake.functions.text import path_result_id, path_suite
 from resultlake.operators.report_extract import extract_documents
 from resultlake.plans.reports import latest_per_path
 from resultlake.session import fresh_path
+from resultlake.sources.tables import read_table
+from resultlake.sources.versioned import read_current, write_version
 
 PAGES_SCHEMA = T.StructType(
     [
@@ -70,6 +72,16 @@ def stored_report_documents(spark: SparkSession, store: str) -> DataFrame:
     return docs.withColumn("result_id", path_result_id(F.col("path")))
 
 
+def compact_documents(spark: SparkSession, table: str) -> str:
+    """Write the newest document of each path as the new version of ``table`` and return its folder.
+
+    ``table`` holds versions of a document store; the newest complete one
+    counts, so a stop part-way leaves the old store in force.  Stop the stream
+    first and start it again, with its checkpoint, on the returned folder.
+    """
+    return write_version(latest_per_path(read_current(spark, table)), table)
+
+
 def count_landings(spark: SparkSession, pages_path: str, store: str, checkpoint: str, available_now: bool = True):
     def append(batch: DataFrame, batch_id: int) -> None:
         per_path = batch.groupBy(
@@ -98,6 +110,16 @@ def incremental_report_ingest(spark: SparkSession, input_dir: str) -> DataFrame:
     return docs.select(*INGEST_COLUMNS)
 
 
+def compact_report_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Store a document for every landing, compact the store, and return what it holds then."""
+    table = fresh_path(spark, "report-store")
+    landings = extract_documents(read_table(spark, input_dir, "report_pages")).withColumn("batch_id", F.lit(0))
+    stored = spark.read.parquet(write_version(landings, table))
+    removed = stored.groupBy("path").agg((F.count("*") - 1).alias("removed"))
+    docs = stored_report_documents(spark, compact_documents(spark, table)).join(removed, "path")
+    return docs.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")).select(*INGEST_COLUMNS, "removed")
+
+
 def report_landing_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     store, checkpoint = fresh_path(spark, "landing-counts"), fresh_path(spark, "landing-counts-checkpoint")
     count_landings(spark, f"{input_dir.rstrip('/')}/report_pages.parquet", store, checkpoint).awaitTermination()
