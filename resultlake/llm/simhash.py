@@ -20,7 +20,7 @@ from __future__ import annotations
 from itertools import repeat
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +55,9 @@ def with_fingerprints(documents: DataFrame, text: str = "text", keep: list[str]
     """``row`` (the columns ``keep``, all by default) and its ``fingerprint`` as a long."""
     ship_package()
 
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, words_per_shingle) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        return pa.array((fingerprint(t.as_py(), words_per_shingle) for t in texts), pa.int64())
 
     keep = documents.columns if keep is None else keep
     return documents.select(
@@ -77,20 +77,21 @@ def fingerprint_groups(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFra
         "share", _top_bits(F.col("fingerprint"), F.col("segment"), width, segments, shares)
     )
 
-    def link(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        turn = np.uint64(key[0] * width)
-        back = np.uint64((64 - key[0] * width) % 64)
+    def link(key: tuple, rows: pa.Table) -> pa.Table:
+        start = key[0].as_py() * width
+        turn = np.uint64(start)
+        back = np.uint64((64 - start) % 64)
         codes = rows["fingerprint"].to_numpy().view(np.uint64)
         turned = (codes << turn) | (codes >> back) if turn else codes
-        size = min(width, 64 - key[0] * width)
+        size = min(width, 64 - start)
         ordered, first = near_groups(turned, max_bits, ((1 << size) - 1) << (64 - size))
         linked = np.flatnonzero(first != np.arange(len(first)))
         plain = ((ordered >> turn) | (ordered << back) if turn else ordered).view(np.int64)
-        return pd.DataFrame({"a": plain[linked], "b": plain[first[linked]]})
+        return pa.table({"a": plain[linked], "b": plain[first[linked]]})
 
     # A number of its own, since small rows with much work must not be merged into few tasks.
     spread = dealt.repartition(segments << shares, "segment", "share")
-    return connected_components(spread.groupBy("segment", "share").applyInPandas(link, "a long, b long"))
+    return connected_components(spread.groupBy("segment", "share").applyInArrow(link, "a long, b long"))
 
 
 def _top_bits(code, segment, width: int, segments: int, bits: int):
