@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resultlake.session import stored_lookup
 
 LINE_KEY = ["suite", "dumped_at", "dump_pos"]
+# Rows of a group are numbered in up to this many slices, squared.
+STEP = 32
 
 
 def distinct_lines(dump: DataFrame) -> DataFrame:
@@ -35,25 +37,42 @@ def current_lines(dump: DataFrame) -> DataFrame:
     return distinct_lines(current_rows(dump))
 
 
+def order_cuts(pairs: DataFrame, group: str, order: str) -> DataFrame:
+    """Per ``group``, the values that cut its rows into slices of about equal size, and every ``STEP``-th of them."""
+    shares = [i / STEP**2 for i in range(1, STEP**2)]
+    cuts = pairs.groupBy(group).agg(F.percentile_approx(order, shares, 10 * STEP**2).alias("_ix_cuts"))
+    coarse = F.transform(F.sequence(F.lit(STEP), F.lit(STEP**2 - STEP), F.lit(STEP)), lambda i: F.element_at("_ix_cuts", i))
+    return cuts.withColumn("_ix_coarse", coarse)
+
+
+def with_slice(df: DataFrame, cuts: DataFrame, group: str, order: str) -> DataFrame:
+    """``df`` with ``_ix_slice``, the number of its group's cuts below the row's ``order``."""
+
+    def below(values: Column) -> Column:
+        return F.coalesce(F.size(F.filter(values, lambda cut: cut < F.col(order))), F.lit(0))
+
+    coarse = df.join(cuts, group).withColumn("_ix_slice", STEP * below(F.col("_ix_coarse")))
+    fine = below(F.slice("_ix_cuts", F.col("_ix_slice") + 1, F.lit(STEP - 1)))
+    return coarse.withColumn("_ix_slice", F.col("_ix_slice") + fine).drop("_ix_cuts", "_ix_coarse")
+
+
 def dense_index(
     df: DataFrame,
     group: str,
     order: str,
     out: str = "row_index",
     dedupe: list[str] | None = None,
-    buckets: int = 4096,
     keys: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows 0, 1, 2, ... within ``group`` in ``order`` order.
 
     A window over ``group`` alone would send a whole suite to one task, and one
-    suite can hold most of the rows.  Instead each group's order range is cut
-    into ``buckets`` equal slices (from the group's min and max), rows are
-    numbered inside their (group, slice), and each slice is shifted by the row
-    counts of the earlier slices of its group.  The offset table has at most
-    groups x ``buckets`` rows, which bounds its broadcast; every step is a
-    function of the data alone, so the numbering does not depend on how
-    partitions are planned, coalesced or recomputed.
+    suite can hold most of the rows.  Instead each group is cut at approximate
+    quantiles of its order, so far-off values do not crowd the others together.
+    Rows are numbered inside their (group, slice), and each slice is shifted by
+    the row counts of the earlier slices of its group.  The cuts are stored
+    once, so the numbering does not depend on how partitions are planned,
+    coalesced or recomputed.
 
     With ``dedupe``, rows equal in ``order`` within a group are copies of one
     line and only one is kept.  ``keys`` is an optional cheaper source of the
@@ -61,17 +80,14 @@ def dense_index(
     statistics and slice sizes so the full rows are shuffled only once.
     """
     pairs = (keys if keys is not None else df).select(group, order)
-    stats = stored_lookup(pairs.groupBy(group).agg(F.min(order).alias("_ix_lo"), F.max(order).alias("_ix_hi")))
-    span = F.col("_ix_hi").cast("double") - F.col("_ix_lo").cast("double")
-    position = (F.col(order).cast("double") - F.col("_ix_lo").cast("double")) / span * (buckets - 1)
-    slice_no = F.when(span > 0, F.floor(position)).otherwise(F.lit(0)).cast("int").alias("_ix_slice")
+    cuts = stored_lookup(order_cuts(pairs, group, order))
 
     counted = pairs.distinct() if dedupe else pairs
-    sizes = counted.join(stats, group).select(group, slice_no).groupBy(group, "_ix_slice").agg(F.count(F.lit(1)).alias("_ix_count"))
+    sizes = with_slice(counted, cuts, group, order).groupBy(group, "_ix_slice").agg(F.count(F.lit(1)).alias("_ix_count"))
     earlier = Window.partitionBy(group).orderBy("_ix_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_ix_slice", F.coalesce(F.sum("_ix_count").over(earlier), F.lit(0)).alias("_ix_offset"))
 
-    keyed = df.join(stats, group).withColumn("_ix_slice", slice_no).drop("_ix_lo", "_ix_hi")
+    keyed = with_slice(df, cuts, group, order)
     w = Window.partitionBy(group, "_ix_slice").orderBy(order)
     if dedupe:
         previous = F.lag(F.col(order)).over(w)

@@ -64,20 +64,14 @@ SCHEMAS = {
 GROWING_TABLES = ("catalog_dump", "report_pages", "file_inventory")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer tasks than the cluster has.
+def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read landing table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``).
 
-    A landing file written with few row groups gives few scan tasks; the heavy
-    per-row work after it (anchor and HTML parsing) would then run on a few
-    cores.  At scale the scan already has more tasks than cores and this is a
-    no-op, so no shuffle is added there.
+    Files written with few row groups give few scan tasks.  The setting
+    ``spark.resultlake.scanPartitions`` deals the growing tables out to that many
+    tasks, for the costly parsing after the scan; unset, nothing is shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read landing table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``)."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     df = reader.parquet(f"{input_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in GROWING_TABLES else df
+    partitions = spark.conf.get("spark.resultlake.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions and name in GROWING_TABLES else df

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
 
-from resultlake.operators.catalog_lines import current_lines, dense_index
+from resultlake.operators.catalog_lines import current_lines, dense_index, order_cuts, with_slice
 from resultlake.plans.harvest import RAW_CATALOG_COLUMNS, UPSTREAM_CELLS, harvest, line_anchors
 from resultlake.plans.ods import CLEAN_CATALOG_COLUMNS, clean_catalog
 
@@ -89,3 +90,12 @@ def test_harvest_is_independent_of_partitioning(spark, sf001):
     a = sorted(map(tuple, harvest(dump).collect()), key=repr)
     b = sorted(map(tuple, harvest(dump.repartition(29)).collect()), key=repr)
     assert a == b
+
+
+def test_far_off_value_leaves_slices_filled(spark):
+    scores = spark.range(20_000).select(F.lit("s").alias("suite"), F.when(F.col("id") == 7, 1e15).otherwise(F.col("id") / 8).alias("score"))
+    sizes = with_slice(scores, order_cuts(scores, "suite", "score"), "suite", "score").groupBy("_ix_slice").count()
+    assert sizes.count() > 900
+    assert sizes.agg(F.max("count")).first()[0] < 100
+    ranked = dense_index(scores, "suite", "score").orderBy("score").collect()
+    assert [r.row_index for r in ranked] == list(range(20_000))
