@@ -16,7 +16,9 @@ from counts on a fine grid, so no group is ever gathered into one task.
 Defined cases: a null text has no words and fails the plain limits; null
 languages and sources are groups like any other; groups with fewer than
 ``min_group`` documents are pooled per language, and a pool that is still
-smaller gives no verdict beyond the plain limits; equal rows get equal verdicts.
+smaller is judged by an estimate over the whole corpus; equal rows get equal
+verdicts.  Word lengths count relative to the language's median, so that the
+whole corpus can judge a rare language.
 """
 
 from __future__ import annotations
@@ -78,11 +80,19 @@ def fails_limits(stats: Column) -> Column:
     return (stats["n_words"] < MIN_WORDS) | (100 * stats["n_repeat_words"] > MAX_REPEATED_PERCENT * stats["n_words"])
 
 
-def features(stats: Column) -> list[Column]:
-    """Statistics on scales where tidy text is roughly normal, in the order of FEATURES."""
+def word_length(stats: Column) -> Column:
+    """Logarithm of the mean word length."""
+    return F.log(F.greatest(stats["word_chars"], F.lit(1)) / F.greatest(stats["n_words"], F.lit(1)))
+
+
+def features(stats: Column, usual_length: Column) -> list[Column]:
+    """Statistics on scales where tidy text is roughly normal, in the order of FEATURES.
+
+    ``usual_length`` is the median ``word_length`` of the document's language.
+    """
     n = F.greatest(stats["n_words"], F.lit(1)).cast("double")
     return [
-        F.log(F.greatest(stats["word_chars"], F.lit(1)) / n),
+        word_length(stats) - usual_length,
         F.log1p(20.0 * stats["n_symbols"] / n),
         F.log1p(5.0 * (stats["n_repeat_words"] / n + stats["n_dup_lines"] / n)),
         F.log(n),
@@ -165,6 +175,11 @@ def robust_fits(points: DataFrame, support: float = 0.75, steps: int = 4) -> Dat
     return stage(scaled.withColumns({c: F.col(c) * scale for c in factors}).select(*fits.columns), "robust-fit")
 
 
+def _group(language: Column, source: Column, level: str) -> Column:
+    """Key of the documents judged together: those of one ``source``, one ``language`` or the whole ``corpus``."""
+    return F.struct(language.alias("lang"), source.alias("source"), F.lit(level).alias("level"))
+
+
 def judge(
     documents: DataFrame,
     keep: list[str] | None = None,
@@ -176,7 +191,7 @@ def judge(
     min_group: int = 200,
 ) -> DataFrame:
     """One row per document: ``row`` (the input columns ``keep``, all by default), ``stats``, ``base_failed``,
-    ``distance`` (null without an estimate) and ``kept``.
+    ``distance`` (null only if every document fails the plain limits) and ``kept``.
 
     The input columns travel inside ``row``, so their names cannot clash with
     the verdict's.  ``confidence`` is the share of tidy documents that the
@@ -185,27 +200,34 @@ def judge(
     keep = documents.columns if keep is None else keep
     rows = documents.select(
         F.struct(*(F.col(f"`{c}`") for c in keep)).alias("row"),
-        F.struct(F.col(language).alias("lang"), F.col(source).alias("source"), F.lit(False).alias("pooled")).alias("group"),
+        _group(F.col(language), F.col(source), "source").alias("group"),
         F.col(text).alias("_text"),
     )
     measured = text_statistics(rows, F.col("_text")).drop("_text")
     stored = stage(measured.withColumn("base_failed", fails_limits(F.col("stats"))), "text-statistics")
-    sizes = stored.where(~F.col("base_failed")).groupBy("group").agg(F.count("*").alias("n"))
-    pooled = F.struct(F.col("group.lang").alias("lang"), F.lit(None).cast("string").alias("source"), F.lit(True).alias("pooled"))
+    tidy = stored.where(~F.col("base_failed"))
+    sizes = tidy.groupBy("group").agg(F.count("*").alias("n"))
+    nothing = F.lit(None).cast("string")
+    by_language, corpus = _group(F.col("group.lang"), nothing, "language"), _group(nothing, nothing, "corpus")
     homes = stage(
-        sizes.select(F.col("group").alias("g0"), F.when(F.col("n") >= min_group, F.col("group")).otherwise(pooled).alias("home"), "n")
+        sizes.select(F.col("group").alias("g0"), F.when(F.col("n") >= min_group, F.col("group")).otherwise(by_language).alias("home"), "n")
         .withColumn("home_size", F.sum("n").over(Window.partitionBy("home")))
-        .where(F.col("home_size") >= min_group)
-        .select("g0", "home"),
+        .select("g0", F.when(F.col("home_size") >= min_group, F.col("home")).otherwise(corpus).alias("home")),
         "quality-groups",
     )
+    lengths = tidy.select(F.col("group.lang").alias("of_lang"), word_length(F.col("stats")).alias("length"))
+    usual = stage(_grid_quantile(lengths, ["of_lang"], F.col("length"), 0.5), "word-lengths")
     placed = (
         stored.join(homes, F.col("group").eqNullSafe(F.col("g0")), "left")
-        .withColumn("x", F.array(*features(F.col("stats"))))
-        .drop("group", "g0")
+        .join(usual, F.col("group.lang").eqNullSafe(F.col("of_lang")), "left")
+        .withColumn("x", F.array(*features(F.col("stats"), F.coalesce("q", F.lit(0.0)))))
+        .withColumn("home", F.coalesce("home", corpus))
+        .drop("group", "g0", "of_lang", "q")
         .withColumnRenamed("home", "group")
     )
-    fits = robust_fits(placed.where(~F.col("base_failed") & F.col("group").isNotNull()).select("group", "x"), support)
+    # Every document also counts towards the estimate over the whole corpus.
+    points = placed.where(~F.col("base_failed")).select(F.explode(F.array_distinct(F.array("group", corpus))).alias("group"), "x")
+    fits = robust_fits(stage(points, "quality-points"), support)
     limit = _chi2_quantile(confidence, D)
     return _with_distance(placed, fits).select(
         "row",
