@@ -4,7 +4,8 @@ Every document gets statistics of its whole text.  Three plain limits come
 first (too few words, too much repetition).  The rest are judged together: per
 language and source, a minimum-covariance-determinant (MCD) estimate gives the
 centre and spread of the tidy majority, and a document whose transformed
-statistics lie too far from it by Mahalanobis distance is rejected.
+statistics lie too far from it by Mahalanobis distance is rejected.  The number of
+words is not among them: a long text is not a worse one.
 
 Everything runs as DataFrame expressions.  The estimate is refined by
 concentration steps, each two aggregations over the stored statistics: keep the
@@ -35,9 +36,9 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-FEATURES = ("word_length", "symbols", "repeats", "size")
+FEATURES = ("word_length", "symbols", "repeats")
 # Smallest standard deviation of each feature: keeps estimates regular where most documents agree on a value.
-FLOORS = (0.05, 0.1, 0.3, 0.5)
+FLOORS = (0.05, 0.1, 0.3)
 D = len(FEATURES)
 # Grid steps per unit for medians and distance ranks.
 GRID = 256
@@ -95,7 +96,6 @@ def features(stats: Column, usual_length: Column) -> list[Column]:
         word_length(stats) - usual_length,
         F.log1p(20.0 * stats["n_symbols"] / n),
         F.log1p(5.0 * (stats["n_repeat_words"] / n + stats["n_dup_lines"] / n)),
-        F.log(n),
     ]
 
 
