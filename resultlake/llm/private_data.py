@@ -8,8 +8,8 @@ costs one pass and nothing more.
 Kinds of the plain rules (leftmost matches, never overlapping within a kind):
 ``email``, ``ip`` (four parts up to 255), ``card`` (14 to 19 digits that pass
 the Luhn check) and ``phone`` (10 to 15 digits after a plus sign).  Further
-spans: ``number``, the valid card or phone number inside a longer run of digits
-that fails as a whole; ``login``, user name and password in a URL; ``secret``,
+spans: ``number``, every valid card number, or the phone number after a plus sign,
+inside a longer run of digits that fails as a whole; ``login``, user name and password in a URL; ``secret``,
 the value after a word such as "token"; ``account``, a bank or social security
 number after its cue.
 
@@ -30,6 +30,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number", "login", "secret", "account")
 SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "private_key")
 ACCOUNT_CUES = ("iban", "ssn", "account")
+# Digits of the longest card number.
+MAX_DIGITS = 19
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -38,7 +40,7 @@ _DIGITS = re.compile(r"[0-9]++")
 _ADDRESS = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_GROUP = re.compile(r"[^ ]+")
+_GROUP = re.compile(r"[^ -]+")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
 _SECRET = re.compile(r"""["']?\s{0,4}[:=]\s{0,4}["']?([A-Za-z0-9_+/=.~-]{12,})""")
 _IBAN = re.compile(r"[\s:#]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
@@ -68,7 +70,7 @@ def _luhn(digits: str) -> bool:
 
 
 def _is_card(digits: str) -> bool:
-    return 14 <= len(digits) <= 19 and _luhn(digits)
+    return 14 <= len(digits) <= MAX_DIGITS and _luhn(digits)
 
 
 def _is_iban(value: str) -> bool:
@@ -80,14 +82,30 @@ def _only_digits(value: str) -> str:
     return "".join(c for c in value if "0" <= c <= "9")
 
 
-def _within(text: str, start: int, end: int, valid) -> tuple[int, int] | None:
-    """The longest run of space-separated parts from the first valid start whose digits are ``valid``."""
-    parts = [m.span() for m in _GROUP.finditer(text, start, end)]
-    for i, (a, _) in enumerate(parts):
-        for _, b in reversed(parts[i : i + 8]):
-            if valid(_only_digits(text[a:b])):
-                return a, b
-    return None
+def _within(text: str, start: int, end: int, valid) -> list[tuple[int, int]]:
+    """Runs of parts, separated by spaces or hyphens, whose digits are ``valid``; no valid run keeps a part outside them."""
+    parts = [(*m.span(), digits) for m in _GROUP.finditer(text, start, end) if (digits := _only_digits(m[0]))]
+    runs: list[range] = []  # by first part, the longest first
+    for i in range(len(parts)):
+        digits, own = "", []
+        for j in range(i, len(parts)):
+            digits += parts[j][2]
+            if len(digits) > MAX_DIGITS:
+                break
+            if valid(digits):
+                own.append(range(i, j + 1))
+        runs += reversed(own)
+    found, covered, free = [], set(), 0
+    for run in runs:
+        if run.start >= free:
+            found.append(run)
+            covered.update(run)
+            free = run.stop
+    for run in runs:  # a run valid by chance may have taken the first parts of a number
+        if not covered.issuperset(run):
+            found.append(run)
+            covered.update(run)
+    return [(parts[run.start][0], parts[run.stop - 1][1]) for run in found]
 
 
 def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
@@ -108,8 +126,8 @@ def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
                 free["card"] = match.end() if match else at + 1
                 if match and _is_card(_only_digits(match[0])):
                     spans.append(("card", at, match.end()))
-                elif match and len(match[0]) > 14 and (inner := _within(text, at, match.end(), _is_card)):
-                    spans.append(("number", *inner))
+                elif match and len(match[0]) > 14:
+                    spans += [("number", *inner) for inner in _within(text, at, match.end(), _is_card)]
         elif cue == "at":
             start = at
             while start > free["email"] and text[start - 1] in _LOCAL:
@@ -125,8 +143,9 @@ def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
                 count = len(_only_digits(match[0]))
                 if 10 <= count <= 15:
                     spans.append(("phone", at, match.end()))
-                elif count > 15 and (inner := _within(text, at, match.end(), lambda d: 10 <= len(d) <= 15)):
-                    spans.append(("number", *inner))
+                elif count > 15:
+                    # Only the first follows the plus sign.
+                    spans += [("number", *inner) for inner in _within(text, at, match.end(), lambda d: 10 <= len(d) <= 15)[:1]]
         elif cue == "scheme":
             if match := _LOGIN.match(text, at + 1):
                 spans.append(("login", *match.span()))
