@@ -75,7 +75,17 @@ def _is_card(digits: str) -> bool:
 
 def _is_iban(value: str) -> bool:
     code = value.replace(" ", "")
-    return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+    return len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
+
+
+def _iban_at(text: str, at: int) -> tuple[int, int] | None:
+    """The account number announced before ``at``, without capitals or digits of the words after it."""
+    if not (match := _IBAN.match(text, at)):
+        return None
+    start, last = match.span(1)
+    ends = [end for end in range(last, start, -1) if text[end - 1] != " "]
+    ends.sort(key=lambda end: text[end : end + 1].isalnum())  # ends of words first, then the longest
+    return next(((start, end) for end in ends if _is_iban(text[start:end])), None)
 
 
 def _only_digits(value: str) -> str:
@@ -152,7 +162,9 @@ def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
         elif cue == "secret":
             if match := _SECRET.match(text, at + 1):
                 spans.append(("secret", *match.span(1)))
-        elif (match := _IBAN.match(text, at + 1)) and _is_iban(match[1]) or (match := _ACCOUNT.match(text, at + 1)):
+        elif span := _iban_at(text, at + 1):
+            spans.append(("account", *span))
+        elif match := _ACCOUNT.match(text, at + 1):
             spans.append(("account", *match.span(1)))
     return sorted(set(spans), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
