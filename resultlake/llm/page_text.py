@@ -11,7 +11,8 @@ so a tag's potential depends on both states.  The potentials are counts over
 labelled pages: a page and its main text, one block per line.
 
 Defined cases: a null or empty page has the empty text; unclosed elements end
-with their parent; scripts, styles, comments and form fields never give text.
+with their parent; scripts, styles, comments and form fields never give text;
+formulas do.
 """
 
 from __future__ import annotations
@@ -32,13 +33,19 @@ from resultlake.session import ship_package
 REPEATED = 0.5
 NONE, ALL, SOME = 0, 1, 2
 STATES = (NONE, ALL, SOME)
-# Elements whose content is never text of the page.
-UNSEEN = "script|style|template|noscript|textarea|title|iframe|svg|select|button|object|math|canvas"
+# Elements whose content is never text of the page: those that hold no tags, so that an unclosed one takes the rest of the page, and others.
+RAW = "script|style|noscript|textarea|title|iframe"
+UNSEEN = frozenset({*RAW.split("|"), "template", "svg", "select", "option", "button", "object", "canvas", "annotation", "annotation-xml"})
+# Parts of formulas.  They stay in the line, with a space between them.
+FORMULA = frozenset(
+    "math mrow mi mn mo ms mtext mspace mstyle mpadded mphantom merror mfrac msqrt mroot msub msup msubsup munder mover "
+    "munderover mmultiscripts mprescripts mtable mtr mtd maction menclose mfenced semantics".split()
+)
 # Elements that do not break a line of text.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meter nobr output "
     "progress q rp rt ruby s samp small span strike strong sub sup time tt u var wbr link meta source track area col embed param".split()
-)
+) | FORMULA
 VOID = frozenset({"hr", "base", "basefont", "frame", "keygen"})
 # A new element of the first kind ends an open one of the second, up to the nearest of the third.
 _ENDS = {
@@ -49,12 +56,54 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_UNSEEN = re.compile(rf"<(?:{'|'.join(sorted(UNSEEN))})(?=[\s/>])", re.I)
 _TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
+def _seen(source: str) -> str:
+    """The page without elements that give no text; an unclosed one ends at the next tag that breaks the line."""
+    page = _HIDDEN.sub(" ", source)
+    if not _UNSEEN.search(page):
+        return page
+    cuts: list[tuple[int, int]] = []
+    open_tags: list[tuple[str, int]] = []
+    breaks: dict[int, int] = {}  # start of an unseen element -> next tag that breaks the line
+    last = None
+
+    def close(at: int) -> None:
+        cuts.extend((start, breaks.get(start, len(page))) for name, start in open_tags[at:] if name in UNSEEN)
+        del open_tags[at:]
+
+    for tag in _TAG.finditer(page):
+        name = (tag[2] or "").lower()
+        if not name or name in INLINE or name in VOID:
+            continue
+        if last is not None:
+            breaks[last] = tag.start()
+            last = None
+        if tag[1]:
+            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
+            if at is not None:
+                if name in UNSEEN:
+                    breaks[open_tags[at][1]] = tag.end()
+                close(at)
+        elif not tag[3].endswith("/"):
+            open_tags.append((name, tag.start()))
+            last = tag.start() if name in UNSEEN else None
+        elif name in UNSEEN:
+            cuts.append(tag.span())
+    close(0)
+    parts, done = [], 0
+    for start, end in sorted(cuts):
+        if start >= done:
+            parts += [page[done:start], " "]
+        done = max(done, end)
+    return "".join([*parts, page[done:]])
+
+
 class Page:
     """Nodes in page order: parent positions, features, and the text of the leaves (null for elements)."""
 
@@ -77,7 +126,7 @@ class Page:
         def close(at: int) -> None:
             del open_nodes[at:], open_tags[at:]
 
-        page, at = _HIDDEN.sub(" ", source or ""), 0
+        page, at = _seen(source or ""), 0
         for tag in _TAG.finditer(page):
             if tag.start() > at:
                 text.append(page[at : tag.start()])
@@ -89,7 +138,7 @@ class Page:
             if name in INLINE:
                 if name == "a":
                     in_link = not tag[1]
-                elif name == "br":
+                elif name == "br" or name in FORMULA and not tag[1]:
                     text.append(" ")
                 continue
             end_block()
