@@ -17,6 +17,9 @@ from resultlake.settings import FILE_TYPES
 # which ends with the anchor, before the next one, or with the cell.
 ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*'?((?<=')[^']*|[^\s>]*)[^>]*>(.*?)(?:</a\s*>|(?=<a\b)|\z)"
 
+# Scheme and host of an absolute link.
+HOST_PATTERN = r"^([A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*"
+
 
 def anchors(disclosure: Column) -> Column:
     """Array of structs (href, label) in cell order; NULL or anchor-free cells give an empty array."""
@@ -57,9 +60,10 @@ def link_columns(anchor_array: Column, types: tuple[str, ...] = FILE_TYPES) -> d
 def result_id_from_anchors(anchor_array: Column) -> Column:
     """Identity from the last href holding a ``/`` followed later by a ``.``.
 
-    Keeps the text after its first ``/`` and before its last ``.``, with ``/``
-    turned into ``_``; no such href gives NULL.
+    An absolute link first loses its scheme and host.  What counts is the text
+    after the first ``/`` and before the last ``.``, with ``/`` turned into ``_``;
+    no such href gives NULL.
     """
-    usable = F.filter(anchor_array, lambda a: a["href"].rlike(r"/.*\."))
-    href = F.try_element_at(usable, F.lit(-1))["href"]
+    paths = F.transform(anchor_array, lambda a: F.regexp_replace(a["href"], HOST_PATTERN, ""))
+    href = F.try_element_at(F.filter(paths, lambda path: path.rlike(r"(?s)/.*\.")), F.lit(-1))
     return F.translate(F.regexp_extract(href, r"(?s)^[^/]*/(.*)\.[^.]*$", 1), "/", "_")

@@ -28,7 +28,7 @@ def result_facts(catalog: DataFrame) -> DataFrame:
     return parts.select(*FACT_COLUMNS)
 
 
-@stored_as("dwd_result_facts")
+@stored_as("dwd/result_facts")
 def dwd_result_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return result_facts(load_clean_catalog(spark, input_dir))
 
@@ -123,52 +123,52 @@ def load_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return result_facts(load_clean_catalog(spark, input_dir))
 
 
-@stored_as("dwd_hardware")
+@stored_as("dwd/hardware")
 def dwd_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
     return hardware_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
 
 
-@stored_as("dwd_software")
+@stored_as("dwd/software")
 def dwd_software(spark: SparkSession, input_dir: str) -> DataFrame:
     return software_dimension(load_clean_catalog(spark, input_dir), load_documents(spark, input_dir))
 
 
-@stored_as("dwd_power_analyzer")
+@stored_as("dwd/power_analyzer")
 def dwd_power_analyzer(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power_analyzer", POWER_ANALYZER_RENAMES)
 
 
-@stored_as("dwd_power")
+@stored_as("dwd/power")
 def dwd_power(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power", POWER_RENAMES)
 
 
-@stored_as("dwd_power_hardware")
+@stored_as("dwd/power_hardware")
 def dwd_power_hardware(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power-relevant_hardware", standardize=False)
 
 
-@stored_as("dwd_power_settings")
+@stored_as("dwd/power_settings")
 def dwd_power_settings(spark: SparkSession, input_dir: str) -> DataFrame:
     return section_dimension(load_documents(spark, input_dir), "power_settings", standardize=False)
 
 
-@stored_as("dwd_notes")
+@stored_as("dwd/notes")
 def dwd_notes(spark: SparkSession, input_dir: str) -> DataFrame:
     return titled_table(load_documents(spark, input_dir), "ordinary_notes")
 
 
-@stored_as("dwd_flags")
+@stored_as("dwd/flags")
 def dwd_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     return titled_table(load_documents(spark, input_dir), "flag_notes")
 
 
-@stored_as("dwd_base_runs")
+@stored_as("dwd/base_runs")
 def dwd_base_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "base")
 
 
-@stored_as("dwd_peak_runs")
+@stored_as("dwd/peak_runs")
 def dwd_peak_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return run_facts(load_facts(spark, input_dir), runs_of(load_documents(spark, input_dir)), "peak")
 

@@ -13,23 +13,22 @@ from pyspark.sql import functions as F
 from resultlake.operators.anchors import anchors, explode_anchors, link_columns, result_id_from_anchors
 from resultlake.operators.catalog_lines import LINE_KEY, current_lines, current_rows, dense_index, distinct_lines
 from resultlake.settings import FILE_TYPES
-from resultlake.sources.tables import read_table
-
-UPSTREAM_CELLS = [
-    "benchmark", "hardware_vendor", "system", "peak_result", "base_result", "energy_peak_result",
-    "energy_base_result", "cores", "chips", "threads_per_core", "processor", "processor_mhz",
-    "cpus_orderable", "parallel", "base_pointer_size", "peak_pointer_size", "cache_l1", "cache_l2",
-    "cache_l3", "other_cache", "memory", "storage", "operating_system", "file_system", "compiler",
-    "hw_avail", "sw_avail", "license", "tested_by", "test_sponsor", "test_date", "published",
-    "updated", "disclosure", "disclosures",
-]
+from resultlake.sources.tables import UPSTREAM_CELLS, read_table
+from resultlake.sources.versioned import current, stored_as, warehouse_of
+
 LINK_COLUMNS = [f"{t.lower()}_link" for t in FILE_TYPES]
 RAW_CATALOG_COLUMNS = ["suite", "row_index", "result_id", *UPSTREAM_CELLS, *LINK_COLUMNS]
 
 
 def harvest(dump: DataFrame) -> DataFrame:
     """The raw catalog: one row per current line, none dropped (a NULL identity included)."""
-    lines = current_rows(dump).withColumn("_anchors", anchors(F.col("disclosure")))
+    return harvest_with_types(dump).drop("file_types")
+
+
+def harvest_with_types(dump: DataFrame) -> DataFrame:
+    """The raw catalog and, per line, the file types that its anchors offer."""
+    rows = current_rows(dump)
+    lines = rows.withColumn("_anchors", anchors(F.col("disclosure")))
     # Anchors are parsed map-side, before the numbering shuffle, so the exchange
     # separates the regular expressions from every later use of their results.
     parsed = lines.select(
@@ -37,10 +36,10 @@ def harvest(dump: DataFrame) -> DataFrame:
         result_id_from_anchors(F.col("_anchors")).alias("result_id"),
         *UPSTREAM_CELLS,
         *[c.alias(name) for name, c in link_columns(F.col("_anchors")).items()],
+        F.array_distinct("_anchors.label").alias("file_types"),
     )
-    keys = current_rows(dump).select("suite", "dump_pos")
-    indexed = dense_index(parsed, "suite", "dump_pos", dedupe=LINE_KEY, keys=keys)
-    return indexed.select("suite", "row_index", "result_id", *UPSTREAM_CELLS, *LINK_COLUMNS)
+    indexed = dense_index(parsed, "suite", "dump_pos", dedupe=LINE_KEY, keys=rows.select("suite", "dump_pos"))
+    return indexed.select(*RAW_CATALOG_COLUMNS, "file_types")
 
 
 def line_index(dump: DataFrame) -> DataFrame:
@@ -79,23 +78,28 @@ def all_dump_lines(dump: DataFrame) -> DataFrame:
 # Jobs over a landing folder ---------------------------------------------------------------
 
 
+@stored_as("ods/raw_catalog")
+def store_raw_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Harvest the current dumps and replace the stored raw catalog."""
+    return harvest_with_types(read_table(spark, input_dir, "catalog_dump"))
+
+
 def load_raw_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The raw catalog of ``input_dir``, harvested once per session and input version."""
-    from resultlake.plans.materialized import materialized
+    """The stored raw catalog."""
+    return current(store_raw_catalog, spark, input_dir).select(*RAW_CATALOG_COLUMNS)
 
-    return materialized(
-        spark, "raw-catalog", input_dir, ("catalog_dump",),
-        lambda: harvest(read_table(spark, input_dir, "catalog_dump")),
-    )
+
+def load_file_types(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Distinct (suite, file_type) that the stored raw catalog offers."""
+    return current(store_raw_catalog, spark, input_dir).select("suite", F.explode("file_types").alias("file_type")).distinct()
 
 
 def harvest_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole harvesting job: the raw catalog, also written as one headed CSV folder per suite."""
-    from resultlake.session import fresh_path
+    """The whole harvesting job: replaces the stored raw catalog and its headed CSV, one folder per suite."""
     from resultlake.sources.catalog_csv import write_catalog_csv
 
-    raw = load_raw_catalog(spark, input_dir)
-    write_catalog_csv(raw, fresh_path(spark, "raw-catalog-csv"))
+    raw = store_raw_catalog(spark, input_dir).select(*RAW_CATALOG_COLUMNS)
+    write_catalog_csv(raw, f"{warehouse_of(spark, input_dir)}/ods/raw_catalog_csv")
     return raw
 
 
@@ -124,6 +128,8 @@ def supported_file_types(spark: SparkSession, input_dir: str) -> DataFrame:
 # Closed anchors with bare or double-quoted links, the only form in well-formed cells.
 _ANCHOR_PATTERN = r"(?is)<a\b[^>]*?\bhref\s*=\s*([^\s>]*)[^>]*>(.*?)</a\s*>"
 
+# A link without scheme and host.
+_PATH = r"regexp_replace({x}, '^([A-Za-z][A-Za-z0-9+.\-]*:)?//[^/?#]*', '')"
 _STRIP = r"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 CURRENT_LINES_CTE = f"""
 latest AS (SELECT suite, max(dumped_at) AS dumped_at FROM catalog_dump GROUP BY suite),
@@ -144,7 +150,8 @@ numbered AS (SELECT suite, dump_pos, hrefs, texts, unnest(generate_series(1, len
 links AS (
     SELECT suite, dump_pos, CAST(position AS INTEGER) AS position,
            upper({_STRIP.format(x="regexp_replace(texts[position], '<[^>]*>', '', 'g')")}) AS label,
-           hrefs[position] AS href
+           hrefs[position] AS href,
+           {_PATH.format(x="hrefs[position]")} AS path
     FROM numbered
 )
 """
@@ -161,7 +168,7 @@ GROUP BY l.suite, l.dump_pos"""
 
 RESULT_ID_SQL = f"""WITH {CURRENT_LINES_CTE},
 last_usable AS (
-    SELECT l.suite, l.dump_pos, max_by(k.href, k.position) FILTER (WHERE regexp_matches(k.href, '/.*\\.')) AS href
+    SELECT l.suite, l.dump_pos, max_by(k.path, k.position) FILTER (WHERE regexp_matches(k.path, '/.*\\.')) AS href
     FROM lines l LEFT JOIN links k ON l.suite = k.suite AND l.dump_pos = k.dump_pos
     GROUP BY l.suite, l.dump_pos
 )
@@ -172,7 +179,7 @@ FILE_TYPES_SQL = f"WITH {CURRENT_LINES_CTE} SELECT DISTINCT suite, label AS file
 RAW_CATALOG_CTE = f"""{CURRENT_LINES_CTE},
 line_links AS (
     SELECT l.suite, l.dump_pos,
-           max_by(k.href, k.position) FILTER (WHERE regexp_matches(k.href, '/.*\\.')) AS id_href,
+           max_by(k.path, k.position) FILTER (WHERE regexp_matches(k.path, '/.*\\.')) AS id_href,
 {",".join(f"           coalesce(max_by(k.href, k.position) FILTER (WHERE k.label = '{t}'), '') AS {t.lower()}_link" for t in FILE_TYPES)}
     FROM lines l LEFT JOIN links k ON l.suite = k.suite AND l.dump_pos = k.dump_pos
     GROUP BY l.suite, l.dump_pos
@@ -199,6 +206,6 @@ all_anchor_lists AS (
 all_lines AS (
     SELECT * EXCLUDE (_hrefs, _href) FROM (
         SELECT *, replace(regexp_extract(_href, '^[^/]*/(.*)\\.[^.]*$', 1), '/', '_') AS result_id
-        FROM (SELECT *, list_filter(_hrefs, lambda h: regexp_matches(h, '/.*\\.'))[-1] AS _href FROM all_anchor_lists)
+        FROM (SELECT *, list_filter(list_transform(_hrefs, lambda h: {_PATH.format(x="h")}), lambda h: regexp_matches(h, '/.*\\.'))[-1] AS _href FROM all_anchor_lists)
     ) WHERE result_id IS NOT NULL
 )"""

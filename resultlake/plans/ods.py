@@ -25,8 +25,8 @@ from resultlake.functions.cleaning import (
 from resultlake.functions.dates import year_month
 from resultlake.functions.links import absolute_url
 from resultlake.plans.harvest import RAW_CATALOG_CTE, UPSTREAM_CELLS, harvest, load_raw_catalog
-from resultlake.plans.materialized import materialized
 from resultlake.settings import BASE_URL, DATE_FORMATS, NA_TOKENS, PLACEHOLDER_MASKS, SENTINEL, SPONSOR_ALIASES
+from resultlake.sources.versioned import current, stored_as
 
 # Upstream cell -> clean column name, in clean-column order (disclosure cells are dropped).
 CLEAN_NAMES = {
@@ -118,19 +118,15 @@ def catalog_from_dump(dump: DataFrame, **options) -> DataFrame:
     return clean_catalog(harvest(dump), **options)
 
 
-def load_clean_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The clean catalog table of ``input_dir``: built from the dump, written partitioned by suite
-    once per session and input version, and read back."""
-    return materialized(
-        spark, "clean-catalog", input_dir, ("catalog_dump",),
-        lambda: clean_catalog(load_raw_catalog(spark, input_dir)),
-        partition_by=("suite",),
-    )
+@stored_as("ods/catalog", partition_by="suite")
+def ods_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The whole cleaning job: replaces the clean catalog table, one for all suites and partitioned by suite."""
+    return clean_catalog(load_raw_catalog(spark, input_dir))
 
 
-def ods_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole cleaning job: the stored clean catalog table."""
-    return load_clean_catalog(spark, input_dir)
+def load_clean_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored clean catalog table."""
+    return current(ods_catalog, spark, input_dir)
 
 
 # Reference SQL (DuckDB) over the landing tables, used to check the jobs above ---------------

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from resultlake.functions.text import path_result_id
 from resultlake.operators.report_extract import DOCUMENT_SCHEMA, extract_documents
 from resultlake.operators.reshape import flatten_runs
-from resultlake.plans.materialized import materialized
+from resultlake.session import stage
+from resultlake.sources.files import list_stored_files, read_report_files
 from resultlake.sources.tables import read_table
+from resultlake.sources.versioned import current, stored_as
 
 DOCUMENT_COLUMNS = ["path", "result_id", *[f.name for f in DOCUMENT_SCHEMA.fields if f.name != "path"]]
 
@@ -27,8 +29,24 @@ def latest_per_path(df: DataFrame) -> DataFrame:
 
 
 def report_documents(pages: DataFrame) -> DataFrame:
-    """One document per page file, with ``result_id`` from the file name."""
-    return newest_documents(extract_documents(pages))
+    """One document per page file, with ``result_id`` from the file name.
+
+    Which landing is a path's latest shows in two small columns, so documents are
+    neither sorted nor compared; the list of latest landings is the hashed side.
+    """
+    landings = pages.groupBy("path", "fetched_at").agg(F.count("*").alias("copies"))
+    latest = stage(landings.groupBy("path").agg(F.max(F.struct("fetched_at", "copies")).alias("l")).select("path", "l.*"), "latest-landings")
+    docs = extract_documents(pages).join(latest.drop("copies").hint("shuffle_hash"), ["path", "fetched_at"], "left_semi")
+    if not latest.where("copies > 1").isEmpty():
+        return newest_documents(docs)
+    return docs.withColumn("result_id", path_result_id(F.col("path"))).select(*DOCUMENT_COLUMNS)
+
+
+def stored_file_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One document per file of the store at ``root``, with ``size_bytes``.  Empty and broken files give failed documents."""
+    files = list_stored_files(spark, root)
+    docs = extract_documents(read_report_files(spark, root, files)).withColumn("result_id", path_result_id(F.col("path")))
+    return docs.join(files.select("path", "size_bytes").hint("shuffle_hash"), "path").select("size_bytes", *DOCUMENT_COLUMNS)
 
 
 def newest_documents(landings: DataFrame) -> DataFrame:
@@ -94,20 +112,18 @@ def runs_of(docs: DataFrame) -> DataFrame:
     return flatten_runs(workload_rows(docs.select("path", "result_id", "result_tables")), ["path", "result_id", "tuning"])
 
 
-def load_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The report documents of ``input_dir``, extracted once per session and input version."""
-    return materialized(
-        spark, "report-documents", input_dir, ("report_pages",),
-        lambda: report_documents(read_table(spark, input_dir, "report_pages")),
-    )
-
-
 # Jobs over a landing folder ---------------------------------------------------------------
 
 
+@stored_as("ods/report_documents")
 def extract_reports(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole extraction job: the stored report documents, every page parsed once."""
-    return load_documents(spark, input_dir)
+    """The whole extraction job: parses every page once and replaces the stored report documents."""
+    return report_documents(read_table(spark, input_dir, "report_pages"))
+
+
+def load_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The stored report documents."""
+    return current(extract_reports, spark, input_dir)
 
 
 def report_identity(spark: SparkSession, input_dir: str) -> DataFrame:

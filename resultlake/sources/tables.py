@@ -17,18 +17,21 @@ LANDING_TABLES = (
 )
 
 
-_DUMP_CELLS = (
-    "benchmark hardware_vendor system peak_result base_result energy_peak_result energy_base_result cores chips "
-    "threads_per_core processor processor_mhz cpus_orderable parallel base_pointer_size peak_pointer_size cache_l1 "
-    "cache_l2 cache_l3 other_cache memory storage operating_system file_system compiler hw_avail sw_avail license "
-    "tested_by test_sponsor test_date published updated disclosure disclosures"
-).split()
+# Cells of a catalog dump line, in upstream order.
+UPSTREAM_CELLS = [
+    "benchmark", "hardware_vendor", "system", "peak_result", "base_result", "energy_peak_result",
+    "energy_base_result", "cores", "chips", "threads_per_core", "processor", "processor_mhz",
+    "cpus_orderable", "parallel", "base_pointer_size", "peak_pointer_size", "cache_l1", "cache_l2",
+    "cache_l3", "other_cache", "memory", "storage", "operating_system", "file_system", "compiler",
+    "hw_avail", "sw_avail", "license", "tested_by", "test_sponsor", "test_date", "published",
+    "updated", "disclosure", "disclosures",
+]
 
 # Declared schemas of the landing tables: every upstream cell is text.
 SCHEMAS = {
     "catalog_dump": T.StructType(
         [T.StructField("suite", T.StringType()), T.StructField("dump_pos", T.LongType()), T.StructField("dumped_at", T.TimestampNTZType())]
-        + [T.StructField(c, T.StringType()) for c in _DUMP_CELLS]
+        + [T.StructField(c, T.StringType()) for c in UPSTREAM_CELLS]
     ),
     "report_pages": T.StructType(
         [T.StructField("path", T.StringType()), T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("html", T.StringType())]

@@ -27,10 +27,10 @@ def test_report_files_and_inventory(spark):
     with open(f"{root}/s1/PDF/r 1.pdf", "wb") as fh:
         fh.write(b"%PDF")
     pages = read_report_files(spark, f"{root}/s1/HTML").collect()
-    assert {p.path: p.html for p in pages} == {"a b+c%41.html": COMBINED}
+    assert {p.path: p.html for p in pages} == {"a b+c%41.html": COMBINED, "empty.html": ""}
     inventory = {(r.suite, r.file_type, r.file_name): r.size_bytes for r in list_stored_files(spark, root).collect()}
     assert inventory[("s1", "HTML", "a b+c%41.html")] == len(COMBINED)
-    assert inventory[("s1", "PDF", "r 1.pdf")] == 4
+    assert inventory[("s1", "PDF", "r 1.pdf")] == 4 and inventory[("s1", "HTML", "empty.html")] == 0
 
 
 def test_documents_round_trip_in_both_formats(spark):
