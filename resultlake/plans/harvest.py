@@ -95,10 +95,10 @@ def load_file_types(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def harvest_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The whole harvesting job: replaces the stored raw catalog and its headed CSV, one folder per suite."""
+    """The whole harvesting job: brings the stored raw catalog up to date and replaces its headed CSV, one folder per suite."""
     from resultlake.sources.catalog_csv import write_catalog_csv
 
-    raw = store_raw_catalog(spark, input_dir).select(*RAW_CATALOG_COLUMNS)
+    raw = load_raw_catalog(spark, input_dir)
     write_catalog_csv(raw, f"{warehouse_of(spark, input_dir)}/ods/raw_catalog_csv")
     return raw
 

@@ -102,16 +102,13 @@ def clean_cell(
     return c
 
 
-def clean_expressions(base_url: str = BASE_URL, **options) -> dict[str, F.Column]:
-    """Clean column name -> expression over the raw catalog's columns; ``options`` go to ``clean_cell``."""
-    cells = {name: clean_cell(F.col(raw), name, **options) for raw, name in CLEAN_NAMES.items()}
-    return cells | {link: absolute_url(F.col(link), base_url) for link in CLEAN_LINK_ORDER}
-
-
-def clean_catalog(raw: DataFrame, **options) -> DataFrame:
-    """Raw catalog (``harvest`` output or a CSV re-read) -> the clean 42-column catalog."""
-    exprs = clean_expressions(**options)
-    return raw.select("suite", "row_index", "result_id", *[e.alias(n) for n, e in exprs.items()])
+def clean_catalog(raw: DataFrame, base_url: str = BASE_URL, **options) -> DataFrame:
+    """Raw catalog (``harvest`` output or a CSV re-read) -> the clean 42-column catalog; ``options`` go to ``clean_cell``."""
+    cells = [clean_cell(F.col(cell), name, **options).alias(name) for cell, name in CLEAN_NAMES.items()]
+    # One expression for all links keeps the plan, and the time to build it, small.
+    links = F.transform(F.array(*CLEAN_LINK_ORDER), lambda link: absolute_url(link, base_url))
+    resolved = raw.withColumn("_links", links)
+    return resolved.select("suite", "row_index", "result_id", *cells, *(F.col("_links")[i].alias(name) for i, name in enumerate(CLEAN_LINK_ORDER)))
 
 
 def catalog_from_dump(dump: DataFrame, **options) -> DataFrame:

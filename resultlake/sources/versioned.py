@@ -22,6 +22,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from resultlake import __version__
 from resultlake.session import warehouse_root
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -89,8 +90,8 @@ def read_current(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def warehouse_of(spark: SparkSession, input_dir: str) -> str:
-    """Folder of the tables made from the landing folder ``input_dir``."""
-    return f"{warehouse_root(spark)}/{re.sub(r'[^A-Za-z0-9.]+', '-', input_dir).strip('-.') or 'landing'}"
+    """Folder of the tables that this release of the library makes from the landing folder ``input_dir``."""
+    return f"{warehouse_root(spark)}/{__version__}/{re.sub(r'[^A-Za-z0-9.]+', '-', input_dir).strip('-.') or 'landing'}"
 
 
 def stored_as(table: str, partition_by: str | None = None) -> Callable[[Job], Job]:

@@ -18,6 +18,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.resultlake.warehouse", tempfile.mkdtemp(prefix="resultlake-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
