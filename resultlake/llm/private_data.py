@@ -10,10 +10,16 @@ Kinds of the plain rules (leftmost matches, never overlapping within a kind):
 the Luhn check) and ``phone`` (10 to 15 digits after a plus sign).  Further
 spans: ``number``, every valid card number, or the phone number after a plus sign,
 inside a longer run of digits that fails as a whole; ``login``, user name and password in a URL; ``secret``,
-the value after a word such as "token"; ``account``, a bank or social security
-number after its cue.
+what follows a word such as "password" or "token", a key in a well-known format,
+or a block with a private key; ``account``, a bank account number (IBAN) anywhere,
+or an account or social security number after its cue.
 
-Defined cases: a null text has no spans; spans count code points, ends exclusive.
+Cues match in any case.  A value after a cue must look like a secret, so that
+"the password is required" stays: it is quoted, or it has digits, signs or capitals
+where a word has none.
+
+Defined cases: a null text has no spans; texts of any length are read whole;
+repeated rows are treated each; spans count code points, ends exclusive.
 """
 
 from __future__ import annotations
@@ -28,8 +34,25 @@ from resultlake.session import ship_package
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "number", "login", "secret", "account")
-SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "apikey", "api-key", "access_key", "private_key")
+# Words before a value that people choose, and before one that a program made.
+PASSWORD_CUES = ("password", "passwd", "passphrase", "passcode", "pwd")
+KEY_CUES = ("token", "secret", *(f"{kind}{gap}key" for kind in ("api", "access", "private", "secret", "auth") for gap in ("_", "-", " ", "")))
 ACCOUNT_CUES = ("iban", "ssn", "account")
+# Beginnings of keys in well-known formats, and what follows them.
+KEY_FORMATS = {
+    "AKIA": "[A-Z0-9]{16}", "ASIA": "[A-Z0-9]{16}", "AIza": "[A-Za-z0-9_-]{35}",
+    "ghp_": "[A-Za-z0-9]{36,}", "gho_": "[A-Za-z0-9]{36,}", "ghs_": "[A-Za-z0-9]{36,}", "github_pat_": "[A-Za-z0-9_]{22,}", "glpat-": "[A-Za-z0-9_-]{20,}",
+    "xoxb-": "[A-Za-z0-9-]{20,}", "xoxp-": "[A-Za-z0-9-]{20,}", "sk-": "[A-Za-z0-9_-]{20,}", "sk_live_": "[A-Za-z0-9]{16,}",
+    "eyJ": r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]*",
+}
+# Letters and digits of a bank account number (IBAN) by country.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTHS = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 # Digits of the longest card number.
 MAX_DIGITS = 19
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -42,28 +65,51 @@ _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _GROUP = re.compile(r"[^ -]+")
 _LOGIN = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+(?=@)")
-_SECRET = re.compile(r"""["']?\s{0,4}[:=]\s{0,4}["']?([A-Za-z0-9_+/=.~-]{12,})""")
-_IBAN = re.compile(r"[\s:#]{0,4}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
-_ACCOUNT = re.compile(r"(?i:\s?(?:number|no\.?|nr\.?|#))?[\s:#]{1,4}([0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{7,17})(?![0-9-])")
+_ASSIGNED = re.compile(r"""["'`]?\s{0,4}(?:(?:is|was)\s{1,4}|[:=][=>]?\s{0,4})(?:(["'`])([^\s"'`]{4,}+)\1|["'`]?([^\s"'`<>,;]{4,}+))""", re.I)
+_BEARER = re.compile(r"\s{1,4}([A-Za-z0-9._~+/=-]{16,}+)")
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----.*?(?:-----END [A-Z ]{0,40}PRIVATE KEY-----|\Z)", re.S)
+_FORMATS = {start.lower(): re.compile(start + rest) for start, rest in KEY_FORMATS.items()}
+_LINK = re.compile(r"[\s:#]{0,4}(?:(?:is|was)\s{1,4})?", re.I)
+_ACCOUNT = re.compile(r"(?:\s?(?:number|no\.?|nr\.?|#))?(?:\s{1,4}(?:is|was))?[\s:#]{1,4}([0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{7,17})(?![0-9-])", re.I)
 
 
 def _automaton():
+    """Finds (kind, length) of anchors in lower-cased text."""
     import ahocorasick
 
     found = ahocorasick.Automaton()
-    for digit in "0123456789":
-        found.add_word(digit, "digit")
-    found.add_word("@", "at")
-    found.add_word("+", "plus")
-    found.add_word("://", "scheme")
-    for kind, cues in (("secret", SECRET_CUES), ("account", ACCOUNT_CUES)):
-        for cue in cues:
-            for form in {cue, cue.upper(), cue.title(), cue.capitalize()}:
-                found.add_word(form, kind)
+    words = {"@": "at", "+": "plus", "://": "scheme", "bearer": "bearer", "-----begin ": "block"} | dict.fromkeys("0123456789", "digit")
+    words |= dict.fromkeys(PASSWORD_CUES, "password") | dict.fromkeys(KEY_CUES, "key") | dict.fromkeys(ACCOUNT_CUES, "account") | dict.fromkeys(_FORMATS, "format")
+    for word, kind in words.items():
+        found.add_word(word, (kind, len(word)))
     found.make_automaton()
     return found
 
 
+def _lowered(text: str) -> str:
+    """The text in lower case, every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if c < "\x80" else c for c in text)
+
+
+def _assigned(text: str, at: int, chosen: bool) -> tuple[int, int] | None:
+    """The secret given to a word that ends before ``at``; one that people have chosen may be shorter."""
+    if not (match := _ASSIGNED.match(text, at)):
+        return None
+    if match[2]:
+        return match.span(2)
+    value = match[3].rstrip(".:)]}")
+    letters = any(map(str.isalpha, value))
+    digits = any(map(str.isdigit, value))
+    if chosen:
+        like = digits or any(c in "@#$%^&*!?+=~|" for c in value[:-1])
+        like = like and len(value) >= 4
+    else:
+        like = digits and (len(value) >= 6 if letters else len(value) >= 8)
+    mixed = len(value) >= 12 and re.search("[a-z][A-Z]", value) and re.search("[A-Z][a-z]?[A-Z]", value)
+    return (match.start(3), match.start(3) + len(value)) if like or mixed else None
+
+
 def _luhn(digits: str) -> bool:
     doubled = (int(d) * (2 - (i % 2 == 0)) for i, d in enumerate(reversed(digits)))
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
@@ -73,19 +119,23 @@ def _is_card(digits: str) -> bool:
     return 14 <= len(digits) <= MAX_DIGITS and _luhn(digits)
 
 
-def _is_iban(value: str) -> bool:
-    code = value.replace(" ", "")
-    return len(code) >= 15 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
-
-
 def _iban_at(text: str, at: int) -> tuple[int, int] | None:
-    """The account number announced before ``at``, without capitals or digits of the words after it."""
-    if not (match := _IBAN.match(text, at)):
+    """The bank account number that begins at ``at``, in groups or not; its country fixes its length."""
+    length = IBAN_LENGTHS.get(text[at : at + 2].upper())
+    if not length:
+        return None
+    code, end = "", at
+    while len(code) < length:
+        if text[end : end + 1] == " " and text[end - 1] != " ":
+            end += 1
+        c = text[end : end + 1]
+        if not (c.isascii() and c.isalnum()):
+            return None
+        code += c
+        end += 1
+    if not code[2:4].isdigit() or int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 != 1:
         return None
-    start, last = match.span(1)
-    ends = [end for end in range(last, start, -1) if text[end - 1] != " "]
-    ends.sort(key=lambda end: text[end : end + 1].isalnum())  # ends of words first, then the longest
-    return next(((start, end) for end in ends if _is_iban(text[start:end])), None)
+    return at, end
 
 
 def _only_digits(value: str) -> str:
@@ -123,9 +173,13 @@ def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
     spans: list[tuple[str, int, int]] = []
     if not text:
         return spans
-    free = dict.fromkeys(("email", "ip", "card", "phone"), 0)  # where the next match of a kind may begin
-    for at, cue in automaton.iter(text):
+    free = dict.fromkeys(("email", "ip", "card", "phone", "block"), 0)  # where the next match of a kind may begin
+    for at, (cue, length) in automaton.iter(_lowered(text)):
         if cue == "digit":
+            # Two letters before two digits may begin a bank account number.
+            if at > 1 and text[at - 2 : at].isalpha() and not text[at - 3 : at - 2].isalnum() and (span := _iban_at(text, at - 2)):
+                if not text[span[1] : span[1] + 1].isalnum():
+                    spans.append(("account", *span))
             if at >= free["ip"]:
                 match = _ADDRESS.match(text, at)
                 free["ip"] = match.end() if match else _DIGITS.match(text, at).end()
@@ -159,10 +213,21 @@ def find_spans(text: str | None, automaton) -> list[tuple[str, int, int]]:
         elif cue == "scheme":
             if match := _LOGIN.match(text, at + 1):
                 spans.append(("login", *match.span()))
-        elif cue == "secret":
-            if match := _SECRET.match(text, at + 1):
+        elif cue in ("password", "key"):
+            if span := _assigned(text, at + 1, cue == "password"):
+                spans.append(("secret", *span))
+        elif cue == "bearer":
+            if (match := _BEARER.match(text, at + 1)) and any(map(str.isdigit, match[1])):
                 spans.append(("secret", *match.span(1)))
-        elif span := _iban_at(text, at + 1):
+        elif cue == "block":
+            if at >= free["block"] and (match := _KEY_BLOCK.match(text, at + 1 - length)):
+                spans.append(("secret", *match.span()))
+                free["block"] = match.end()
+        elif cue == "format":
+            start = at + 1 - length
+            if not text[start - 1 : start].isalnum() and (match := _FORMATS[text[start : at + 1].lower()].match(text, start)):
+                spans.append(("secret", *match.span()))
+        elif span := _iban_at(text, _LINK.match(text, at + 1).end()):
             spans.append(("account", *span))
         elif match := _ACCOUNT.match(text, at + 1):
             spans.append(("account", *match.span(1)))

@@ -14,19 +14,22 @@ take mean and covariance of those.  Steps start from medians and median absolute
 deviations rather than random subsets, so reruns agree.  Order statistics come
 from counts on a fine grid, so no group is ever gathered into one task.
 
+A document is judged by three estimates at once: of its source, its language and
+the whole corpus.  The more documents a group has, the more its own estimate
+counts, so small groups lean on larger ones and no verdict hangs on a group's
+size passing a limit.
+
 Defined cases: a null text has no words and fails the plain limits; null
-languages and sources are groups like any other; groups with fewer than
-``min_group`` documents are pooled per language, and a pool that is still
-smaller is judged by an estimate over the whole corpus; equal rows get equal
-verdicts.  Word lengths count relative to the language's median, so that the
-whole corpus can judge a rare language.
+languages and sources are groups like any other; equal rows get equal verdicts.
+Word lengths count relative to the language's median, so that the whole corpus
+can judge a rare language.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultlake.llm.words import NOT_SPACE, words_of
@@ -175,6 +178,37 @@ def robust_fits(points: DataFrame, support: float = 0.75, steps: int = 4) -> Dat
     return stage(scaled.withColumns({c: F.col(c) * scale for c in factors}).select(*fits.columns), "robust-fit")
 
 
+def _by_level(sizes: DataFrame, half_weight: int) -> DataFrame:
+    """Which estimates judge each ``(group, n)``, and their weights: rows (judged, of, weight).
+
+    An estimate over ``half_weight`` documents takes half of the weight that those of smaller groups have left.
+    """
+    nothing = F.lit(None).cast("string")
+    language, corpus = _group(F.col("group.lang"), nothing, "language"), _group(nothing, nothing, "corpus")
+    of_language = sizes.groupBy(language.alias("of_language")).agg(F.sum("n").alias("in_language"))
+    own, wider = F.col("n") / (F.col("n") + half_weight), F.col("in_language") / (F.col("in_language") + half_weight)
+    return sizes.join(of_language, language.eqNullSafe(F.col("of_language"))).select(
+        F.col("group").alias("judged"),
+        F.inline(F.array(
+            F.struct(F.col("group").alias("of"), own.alias("weight")),
+            F.struct(F.col("of_language").alias("of"), ((1 - own) * wider).alias("weight")),
+            F.struct(corpus.alias("of"), ((1 - own) * (1 - wider)).alias("weight")),
+        )),
+    )
+
+
+def _blended(fits: str) -> Column:
+    """Squared Mahalanobis distance of ``x`` over an array of weighted fits: one more than it is averaged as a geometric mean.
+
+    So a source unlike the rest is judged by itself once it is large enough.
+    """
+    steps: list[str] = []
+    for i in range(D):  # forward substitution with the Cholesky factor
+        steps.append(f"((x[{i}] - f.m{i}{''.join(f' - f.l{i}{k} * {steps[k]}' for k in range(i))}) / f.l{i}{i})")
+    d2 = " + ".join(f"power({z}, 2)" for z in steps)
+    return F.expr(f"expm1(aggregate({fits}, 0D, (total, f) -> total + f.weight * log1p({d2})))")
+
+
 def _group(language: Column, source: Column, level: str) -> Column:
     """Key of the documents judged together: those of one ``source``, one ``language`` or the whole ``corpus``."""
     return F.struct(language.alias("lang"), source.alias("source"), F.lit(level).alias("level"))
@@ -188,12 +222,13 @@ def judge(
     source: str = "source",
     support: float = 0.75,
     confidence: float = 0.99999,
-    min_group: int = 200,
+    half_weight: int = 200,
 ) -> DataFrame:
     """One row per document: ``row`` (the input columns ``keep``, all by default), ``stats``, ``base_failed``,
-    ``distance`` (null only if every document fails the plain limits) and ``kept``.
+    ``distance`` (null if all of its source and language fail the plain limits) and ``kept``.
 
-    The input columns travel inside ``row``, so their names cannot clash with
+    ``half_weight`` is the number of documents at which a group's own estimate
+    counts half.  The input columns travel inside ``row``, so their names cannot clash with
     the verdict's.  ``confidence`` is the share of tidy documents that the
     distance limit would keep if their statistics were normal.
     """
@@ -206,30 +241,22 @@ def judge(
     measured = text_statistics(rows, F.col("_text")).drop("_text")
     stored = stage(measured.withColumn("base_failed", fails_limits(F.col("stats"))), "text-statistics")
     tidy = stored.where(~F.col("base_failed"))
-    sizes = tidy.groupBy("group").agg(F.count("*").alias("n"))
-    nothing = F.lit(None).cast("string")
-    by_language, corpus = _group(F.col("group.lang"), nothing, "language"), _group(nothing, nothing, "corpus")
-    homes = stage(
-        sizes.select(F.col("group").alias("g0"), F.when(F.col("n") >= min_group, F.col("group")).otherwise(by_language).alias("home"), "n")
-        .withColumn("home_size", F.sum("n").over(Window.partitionBy("home")))
-        .select("g0", F.when(F.col("home_size") >= min_group, F.col("home")).otherwise(corpus).alias("home")),
-        "quality-groups",
-    )
     lengths = tidy.select(F.col("group.lang").alias("of_lang"), word_length(F.col("stats")).alias("length"))
     usual = stage(_grid_quantile(lengths, ["of_lang"], F.col("length"), 0.5), "word-lengths")
     placed = (
-        stored.join(homes, F.col("group").eqNullSafe(F.col("g0")), "left")
-        .join(usual, F.col("group.lang").eqNullSafe(F.col("of_lang")), "left")
+        stored.join(usual, F.col("group.lang").eqNullSafe(F.col("of_lang")), "left")
         .withColumn("x", F.array(*features(F.col("stats"), F.coalesce("q", F.lit(0.0)))))
-        .withColumn("home", F.coalesce("home", corpus))
-        .drop("group", "g0", "of_lang", "q")
-        .withColumnRenamed("home", "group")
+        .drop("of_lang", "q")
     )
-    # Every document also counts towards the estimate over the whole corpus.
-    points = placed.where(~F.col("base_failed")).select(F.explode(F.array_distinct(F.array("group", corpus))).alias("group"), "x")
-    fits = robust_fits(stage(points, "quality-points"), support)
+    levels = stage(_by_level(tidy.groupBy("group").agg(F.count("*").alias("n")), half_weight), "quality-levels")
+    # Every document counts towards the estimates of its source, its language and the corpus.
+    points = placed.where(~F.col("base_failed")).join(levels.withColumnRenamed("of", "level"), F.col("group").eqNullSafe(F.col("judged")))
+    fits = robust_fits(stage(points.select(F.col("level").alias("group"), "x"), "quality-points"), support)
+    weighted = levels.join(fits.withColumnRenamed("of", "level"), F.col("of").eqNullSafe(F.col("level"))).drop("of", "level")
+    judges = weighted.groupBy("judged").agg(F.collect_list(F.struct(*(c for c in weighted.columns if c != "judged"))).alias("fits"))
     limit = _chi2_quantile(confidence, D)
-    return _with_distance(placed, fits).select(
+    judged = placed.join(stage(judges, "quality-judges"), F.col("group").eqNullSafe(F.col("judged")), "left").withColumn("d2", _blended("fits"))
+    return judged.select(
         "row",
         "stats",
         "base_failed",
