@@ -9,9 +9,14 @@ Each task packs the documents it reads, batch by batch, so nothing is shuffled
 and memory stays bounded by a batch; a batch holds thousands of documents, which
 leaves only its last few sequences loosely filled.
 
-Lengths are words.  Defined cases: a document longer than the longest sequence is
-cut at word boundaries into pieces, all but the last full; a null or blank text
-is packed with length 0; repeated rows are packed each.
+Lengths are words, or with a vocabulary file tokens, the unit that training
+counts in.  Each piece of a document then ends with the vocabulary's end-of-text
+token, which counts as well.
+
+Defined cases: a document longer than the longest sequence is cut between words
+into pieces, all but the last full; a single word with more tokens than that is
+cut inside; a null or blank text is packed with length 0 (in tokens, that of its
+white space and its end); repeated rows are packed each.
 """
 
 from __future__ import annotations
@@ -19,21 +24,19 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resultlake.llm.token_counts import TokenCounter, read_merges
 from resultlake.session import ship_package
 
 CAPACITIES = (512, 1024, 2048, 4096)
 # Cost of a sequence beside its padded length, in words: a fixed part, and attention, which doubles the cost at this length.
 OVERHEAD = 64
 ATTENTION = 24_576
-SEQUENCES = (
-    "sequence_id long, capacity int, n_words int, doc_ids array<long>, "
-    "pieces array<struct<doc_id:long,first_word:long,n_words:int>>, text string"
-)
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
@@ -80,38 +83,69 @@ def _pieces(text: bytes, longest: int) -> Iterator[tuple[int, int, bytes]]:
         yield k * longest, min(longest, n - k * longest), text[a:b]
 
 
-def pack_documents(documents: DataFrame, text: str = "text", key: str = "doc_id", capacities: tuple[int, ...] = CAPACITIES, with_text: bool = True) -> DataFrame:
-    """One row per sequence: its length, contents in order, and their text joined by blank lines (null without ``with_text``)."""
+def token_pieces(counter: TokenCounter, text: bytes, longest: int) -> Iterator[tuple[int, int, bytes]]:
+    """(first token, tokens, text) of a document cut to at most ``longest`` tokens each, ends of text included."""
+    whole, end = text.decode("utf-8", "replace"), counter.end_of_text
+    n = counter.count(whole)
+    parts = [whole] if n < longest else counter.parts(whole, longest - 1)
+    first = 0
+    for part in parts:
+        n = counter.count(part)
+        yield first, n + 1, (part + end).encode("utf-8", "replace")
+        first += n
+
+
+def pack_documents(
+    documents: DataFrame,
+    text: str = "text",
+    key: str = "doc_id",
+    capacities: tuple[int, ...] = CAPACITIES,
+    with_text: bool = True,
+    vocabulary: str | None = None,
+) -> DataFrame:
+    """One row per sequence: its capacity, what it holds in order, and the text (null without ``with_text``).
+
+    Lengths are ``n_words``, and documents are joined by blank lines.  With the
+    file of a byte-level BPE ``vocabulary`` they are ``n_tokens``, each with its end of text.
+    """
     ship_package()
     longest = max(capacities)
+    unit, gap = ("token", b"") if vocabulary else ("word", b"\n\n")
+    model = documents.sparkSession.sparkContext.broadcast(read_merges(vocabulary)) if vocabulary else None  # bounded by the vocabulary file
     schema = pa.schema([
-        ("sequence_id", pa.int64()), ("capacity", pa.int32()), ("n_words", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-        ("pieces", pa.list_(pa.struct([("doc_id", pa.int64()), ("first_word", pa.int64()), ("n_words", pa.int32())]))), ("text", pa.string()),
+        ("sequence_id", pa.int64()), ("capacity", pa.int32()), (f"n_{unit}s", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+        ("pieces", pa.list_(pa.struct([("doc_id", pa.int64()), (f"first_{unit}", pa.int64()), (f"n_{unit}s", pa.int32())]))), ("text", pa.string()),
     ])
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         number = TaskContext.get().partitionId() << 36
+        counter = TokenCounter(*model.value) if model else None
+        cut = partial(token_pieces, counter) if counter else _pieces
         for batch in batches:
             pieces = [
                 (doc, first, n, part)
                 for doc, body in zip(batch.column(0).to_pylist(), batch.column(1))
-                for first, n, part in _pieces(body.as_py() or b"", longest)
+                for first, n, part in cut(body.as_py() or b"", longest)
             ]
             rows = []
             for capacity, chosen in pack([p[2] for p in pieces], capacities):
                 own = [pieces[i] for i in chosen]
                 rows.append({
-                    "sequence_id": number, "capacity": capacity, "n_words": sum(p[2] for p in own),
+                    "sequence_id": number, "capacity": capacity, f"n_{unit}s": sum(p[2] for p in own),
                     "doc_ids": [p[0] for p in own],
-                    "pieces": [{"doc_id": p[0], "first_word": p[1], "n_words": p[2]} for p in own],
-                    "text": b"\n\n".join(p[3] for p in own).decode("utf-8", "replace") if with_text else None,
+                    "pieces": [{"doc_id": p[0], f"first_{unit}": p[1], f"n_{unit}s": p[2]} for p in own],
+                    "text": gap.join(p[3] for p in own).decode("utf-8", "replace") if with_text else None,
                 })
                 number += 1
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    return documents.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(sequences, SEQUENCES)
+    columns = (
+        f"sequence_id long, capacity int, n_{unit}s int, doc_ids array<long>, "
+        f"pieces array<struct<doc_id:long,first_{unit}:long,n_{unit}s:int>>, text string"
+    )
+    return documents.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(sequences, columns)
 
 
 def document_sequences(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from math import prod
@@ -56,11 +57,14 @@ _ENDS = {
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
 }
-_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+(?<!/)>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+_HIDDEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^<>]*+(?<!/)>.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _UNSEEN = re.compile(rf"<(?:{'|'.join(sorted(UNSEEN))})(?=[\s/>])", re.I)
-_TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""")
+# A quote that is never closed ends with its tag.  Nothing is tried twice, so broken pages take no longer.
+_TAG = re.compile(r"""<(/?)([A-Za-z][A-Za-z0-9:-]*+)((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)>|<[!?/][^<>]*+>""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+# In a name such as "layout-with-sidebar", what follows these words is something that the element has, not what it is.
+HAVING = frozenset({"with", "has", "no", "without"})
 
 
 def _seen(source: str) -> str:
@@ -70,11 +74,13 @@ def _seen(source: str) -> str:
         return page
     cuts: list[tuple[int, int]] = []
     open_tags: list[tuple[str, int]] = []
+    is_open: Counter[str] = Counter()
     breaks: dict[int, int] = {}  # start of an unseen element -> next tag that breaks the line
     last = None
 
     def close(at: int) -> None:
         cuts.extend((start, breaks.get(start, len(page))) for name, start in open_tags[at:] if name in UNSEEN)
+        is_open.subtract(name for name, _ in open_tags[at:])
         del open_tags[at:]
 
     for tag in _TAG.finditer(page):
@@ -85,13 +91,14 @@ def _seen(source: str) -> str:
             breaks[last] = tag.start()
             last = None
         if tag[1]:
-            at = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name), None)
-            if at is not None:
+            if is_open[name]:
+                at = next(i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == name)
                 if name in UNSEEN:
                     breaks[open_tags[at][1]] = tag.end()
                 close(at)
         elif not tag[3].endswith("/"):
             open_tags.append((name, tag.start()))
+            is_open[name] += 1
             last = tag.start() if name in UNSEEN else None
         elif name in UNSEEN:
             cuts.append(tag.span())
@@ -109,7 +116,9 @@ class Page:
 
     def __init__(self, source: str | None):
         self.parents, self.features, self.texts = [-1], [("root",)], [None]
+        lengths: dict[int, tuple[int, int]] = {}  # text block -> its length and how much of it is links
         open_nodes, open_tags = [0], ["#page"]
+        is_open: Counter[str] = Counter()
         text: list[str] = []
         linked, in_link = 0, False
 
@@ -117,13 +126,16 @@ class Page:
             nonlocal linked
             words = html.unescape("".join(text)).split()
             if words:
+                whole = " ".join(words)
+                lengths[len(self.parents)] = len(whole) + 1, linked
                 self.parents.append(open_nodes[-1])
-                self.features.append(_text_features(words, linked))
-                self.texts.append(" ".join(words))
+                self.features.append((f"{min(len(words), 64).bit_length()} long", _links(len(whole) + 1, linked), _ending(whole)))
+                self.texts.append(whole)
             text.clear()
             linked = 0
 
         def close(at: int) -> None:
+            is_open.subtract(open_tags[at:])
             del open_nodes[at:], open_tags[at:]
 
         page, at = _seen(source or ""), 0
@@ -144,16 +156,14 @@ class Page:
             end_block()
             in_link = False
             if tag[1]:
-                for i in range(len(open_tags) - 1, 0, -1):
-                    if open_tags[i] == name:
-                        close(i)
-                        break
+                if is_open[name]:
+                    close(next(i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i] == name))
                 continue
             if open_tags[-1] == "p":  # a block ends an open paragraph
                 close(len(open_tags) - 1)
             ended, within = _ENDS.get(name, ((), ()))
-            for i in range(len(open_tags) - 1, 0, -1):
-                if not ended or open_tags[i] in within:
+            for i in range(len(open_tags) - 1, 0, -1) if any(is_open[e] for e in ended) else ():
+                if open_tags[i] in within:
                     break
                 if open_tags[i] in ended:
                     close(i)
@@ -164,20 +174,34 @@ class Page:
             if name not in VOID:
                 open_nodes.append(len(self.parents) - 1)
                 open_tags.append(name)
+                is_open[name] += 1
         text.append(page[at:])
         end_block()
+        within = [lengths.get(i, (0, 0)) for i in range(len(self.parents))]
+        for i in range(len(within) - 1, 0, -1):  # children come after their parents
+            up = self.parents[i]
+            within[up] = within[up][0] + within[i][0], within[up][1] + within[i][1]
+            if self.texts[i] is None:
+                self.features[i] += (f"{_links(*within[i])} inside",)
 
 
-@lru_cache(maxsize=10_000)
 def _element_features(name: str, attributes: str) -> tuple[str, ...]:
-    names = {w for value in _NAMES.findall(attributes) for w in _WORD.findall("".join(value).lower())}
+    names = set()
+    for value in _NAMES.findall(attributes) if attributes else ():
+        for part in "".join(value).lower().split():
+            having = False
+            for word in _WORD.findall(part):
+                having = having or word in HAVING
+                names.add(f"with {word}" if having else word)
     return (f"<{name}>", *sorted(names))
 
 
-def _text_features(words: list[str], linked: int) -> tuple[str, ...]:
-    length = sum(map(len, words)) + len(words)
-    links = "linked" if 2 * linked > length else "some links" if linked else "no links"
-    return (f"{min(len(words), 64).bit_length()} long", links, "sentence" if words[-1][-1] in ".!?…:\"'”»)" else "phrase")
+def _links(length: int, linked: int) -> str:
+    return "linked" if 2 * linked > length else "some links" if linked else "no links"
+
+
+def _ending(text: str) -> str:
+    return "sentence" if text[-1] in ".!?…:\"'”»)" else "phrase"
 
 
 def label(page: Page, main_text: str | None) -> list[int]:

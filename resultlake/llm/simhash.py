@@ -101,9 +101,8 @@ def _top_bits(code, segment, width: int, segments: int, bits: int):
     return F.element_at(F.array(*turned), segment + 1)
 
 
-def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: list[str] | None = None, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``row``, ``fingerprint`` (long), ``component_id`` (smallest key of its group) and ``first`` (true for one row of each group)."""
-    keep = documents.columns if keep is None else keep
+def _grouped(documents: DataFrame, text: str, key: str, keep: list[str], words_per_shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Stored rows with their ``fingerprint`` and unique number ``at``; and ``leader`` (key, at), the first row of its group, per fingerprint."""
     marked = with_fingerprints(documents, text, keep, words_per_shingle).withColumn("at", F.monotonically_increasing_id())
     stored = stage(marked, "fingerprints")  # written once, so the row numbers hold from here on
     leader = F.struct(F.col(f"row.`{key}`").isNull().alias("missing"), F.col(f"row.`{key}`").alias("key"), "at")
@@ -111,7 +110,12 @@ def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id
     groups = fingerprint_groups(copies.select("fingerprint"), max_bits)
     placed = copies.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fingerprint"))
     leaders = placed.groupBy("component").agg(F.min("leader").alias("leader"))
-    of = stage(placed.select("fingerprint", "component").join(leaders, "component").select("fingerprint", "leader"), "duplicate-groups")
+    return stored, stage(placed.select("fingerprint", "component").join(leaders, "component").select("fingerprint", "leader"), "duplicate-groups")
+
+
+def near_duplicates(documents: DataFrame, text: str = "text", key: str = "doc_id", keep: list[str] | None = None, words_per_shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``row``, ``fingerprint`` (long), ``component_id`` (smallest key of its group) and ``first`` (true for one row of each group)."""
+    stored, of = _grouped(documents, text, key, documents.columns if keep is None else keep, words_per_shingle, max_bits)
     return stored.join(of, "fingerprint").select(
         "row", "fingerprint", F.col("leader.key").alias("component_id"), (F.col("at") == F.col("leader.at")).alias("first")
     )
@@ -125,6 +129,10 @@ def document_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def keep_first(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its columns unchanged."""
-    return near_duplicates(documents).where("first").select("row.*")
+def keep_first(documents: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """One document of each near-duplicate group, with its columns unchanged.
+
+    Texts meet the list of first rows by row number, of which there is one each, however often a text is copied.
+    """
+    stored, of = _grouped(documents, text, key, documents.columns, SHINGLE_WORDS, MAX_BITS)
+    return stored.join(of.select("leader.at").distinct(), "at", "left_semi").select("row.*")

@@ -92,6 +92,7 @@ class TokenCounter:
         self.byte_symbols, self.merges = byte_symbols, merges
         self.pieces = regex.compile(PIECES).findall
         self.specials = regex.compile("|".join(map(regex.escape, sorted(specials, key=len, reverse=True)))) if specials else None
+        self.end_of_text = next((s for s in specials if "end" in s), specials[0] if specials else "\n")
         self.counts: dict[str, int] = {}
 
     def piece(self, piece: str) -> int:
@@ -113,6 +114,36 @@ class TokenCounter:
         return total
 
 
+    def parts(self, text: str, most: int) -> Iterator[str]:
+        """The text cut into parts of at most ``most`` tokens each, between words where it can be."""
+        cuts, at = [], 0
+        for special in self.specials.finditer(text) if self.specials else ():
+            cuts += [*self.pieces(text[at : special.start()]), special[0]]
+            at = special.end()
+        waiting = [*cuts, *self.pieces(text[at:])][::-1]
+        part: list[str] = []
+        tokens = 0
+        while waiting:
+            piece = waiting.pop()
+            count = self.count(piece)
+            if count > most:  # one very long word
+                middle = len(piece) // 2
+                waiting += [piece[middle:], piece[:middle]]
+            elif tokens + count <= most:
+                part.append(piece)
+                tokens += count
+            else:
+                yield "".join(part)
+                part, tokens = [piece], count
+        if part:
+            yield "".join(part)
+
+
+def vocabulary_path(tokenizer_dir: str | None = None) -> str:
+    """The usual vocabulary file, in the given folder or the one that TOKENIZER_DIR names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+
+
 def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
     """Number of tokens of a text column under the vocabulary file at ``vocabulary``."""
     ship_package()
@@ -130,7 +161,7 @@ def token_count(spark: SparkSession, text: Column, vocabulary: str) -> Column:
 def document_tokens(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the sequence limit."""
     documents = spark.read.parquet(f"{input_dir}/documents.parquet")
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    path = vocabulary_path(tokenizer_dir)
     counted = documents.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
