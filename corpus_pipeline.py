@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from resultlake.llm import mixing, packing, private_data, quality_rules, simhash
+from resultlake.llm import mixing, packing, private_data, quality_rules, simhash, token_counts
 from resultlake.session import stage
 
 
@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, documents: DataFrame, input_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, documents: DataFrame, input_dir: str) -> DataFrame:
-    """Training sequences with their text."""
-    return packing.pack_documents(documents)
+    """Training sequences with their text, measured in tokens."""
+    return packing.pack_documents(documents, vocabulary=token_counts.vocabulary_path())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
