@@ -103,6 +103,29 @@ def flags_of(docs: DataFrame) -> DataFrame:
     return docs.select("path", "result_id", F.explode("flag_notes").alias("title", "flags"))
 
 
+def fields_of(docs: DataFrame) -> DataFrame:
+    """(part, section, name, documents, share, first_fetched_at, last_fetched_at) of every field that any extracted document holds.
+
+    Each document names its own fields once, so that a field costs one row per
+    document and rare ones count like others.
+    """
+    field = lambda part, section, name: F.struct(F.lit(part).alias("part"), section.alias("section"), name.alias("name"))
+    named = lambda part, names: F.transform(names, lambda name: field(part, F.lit(""), name))
+    sections = F.flatten(F.transform(F.map_entries("system_info"), lambda s: F.transform(F.map_keys(s["value"]), lambda key: field("system_info", s["key"], key))))
+    headers = lambda tuning: F.flatten(F.transform(F.col(f"result_tables.{tuning}"), lambda row: F.map_keys(F.map_filter(row, lambda _, values: F.size(values) > 0))))
+    parts = [sections, *(named(tuning, headers(tuning)) for tuning in ("base", "peak")), named("notes", F.map_keys("ordinary_notes")), named("flags", F.map_keys("flag_notes"))]
+    nothing = F.array().cast("array<struct<part:string,section:string,name:string>>")
+    extracted = docs.where("NOT failed")
+    held = extracted.select("fetched_at", F.inline(F.array_distinct(F.concat(*(F.coalesce(p, nothing) for p in parts)))))
+    found = held.groupBy("part", "section", "name").agg(
+        F.count("*").alias("documents"), F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    return found.crossJoin(F.broadcast(extracted.agg(F.count("*").alias("all")))).select(
+        "part", "section", "name", "documents", (F.col("documents") / F.col("all")).alias("share"),
+        F.col("first_fetched_at").cast("timestamp").alias("first_fetched_at"), F.col("last_fetched_at").cast("timestamp").alias("last_fetched_at"),
+    )
+
+
 def parse_errors_of(docs: DataFrame) -> DataFrame:
     return docs.select("path", "result_id", "failed", F.col("parse_error").alias("error"))
 
@@ -160,3 +183,7 @@ def report_parse_errors(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def flatten_report_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     return runs_of(load_documents(spark, input_dir))
+
+
+def report_document_schema(spark: SparkSession, input_dir: str) -> DataFrame:
+    return fields_of(load_documents(spark, input_dir))

@@ -1,7 +1,8 @@
 """Document collections: nested report documents stored as Parquet or JSON lines.
 
 Reading uses the declared document schema by default, so no key is lost to
-schema sampling; ``infer=True`` reads whatever the files hold.  A collection is
+schema sampling; ``infer=True`` finds the schema in all files and all documents,
+so that a key held by a single one survives.  A collection is
 written once to a new folder; replacing one is a new folder (see ``sources.versioned``).
 """
 
@@ -23,7 +24,7 @@ def write_documents(docs: DataFrame, path: str, fmt: str = "parquet") -> None:
 def read_documents(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> DataFrame:
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
-    reader = spark.read.format(fmt)
+    reader = spark.read.format(fmt).option("mergeSchema", infer).option("samplingRatio", 1.0)
     if not infer:
         from pyspark.sql import types as T
 

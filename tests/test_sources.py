@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -59,3 +60,24 @@ def test_landing_tables_read_with_declared_schemas(spark, odd):
         df = read_table(spark, odd, name)
         assert df.schema == SCHEMAS[name]
         assert df.count() > 0
+
+
+def test_database_tables_come_back_whole_in_even_parts(spark):
+    from resultlake.plans.layers import import_tables
+    from resultlake.sources.jdbc import write_jdbc
+    from resultlake.sources.versioned import read_current
+
+    # Crowded values, quotes, empty text, repeated rows and NULL keys.
+    rows = spark.range(0, 4000, 1, 3).selectExpr(
+        "CASE WHEN id % 50 = 0 THEN NULL WHEN id % 3 = 0 THEN concat('a''', id) ELSE concat('zz', id % 1000) END AS result_id",
+        "IF(id % 7 = 0, NULL, IF(id % 7 = 1, '', 'é')) AS text", "id % 2 = 0 AS flag", "id / 7 AS score",
+    )
+    url, root = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", scratch()
+    write_jdbc(rows, url, "many")
+    write_jdbc(rows.limit(0), url, "nothing")
+    for _ in range(2):  # the second import replaces the first
+        parts = import_tables(spark, url, ["many", "nothing"], root, 'CAST("result_id" AS VARCHAR(50))').collect()
+    sizes = [r.rows for r in parts if r.table_name == "many"]
+    assert len(sizes) == 17 and sum(sizes) == 4000 and max(sizes) <= 2 * 4000 / 17
+    assert sorted(map(tuple, read_current(spark, f"{root}/many").collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+    assert {r.rows for r in parts if r.table_name == "nothing"} == {0} and read_current(spark, f"{root}/nothing").columns == rows.columns
