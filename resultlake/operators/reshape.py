@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultlake.functions.cleaning import to_double
+from resultlake.functions.text import standardize_null
 from resultlake.settings import SENTINEL
 
 
@@ -23,10 +24,21 @@ def discover_section_keys(df: DataFrame, nested: Column) -> dict[str, list[str]]
     return {r.section: sorted(r["keys"]) for r in pairs.groupBy("section").agg(F.collect_list("k").alias("keys")).collect()}
 
 
-def widen_map(map_col: Column, keys: list[str], renames: dict[str, str] | None = None) -> list[Column]:
-    """One column per key, named by the key (or its rename); a key absent from a row gives NULL."""
-    renames = renames or {}
-    return [map_col[k].alias(renames.get(k, k)) for k in keys]
+def widen_map(df: DataFrame, map_name: str, keys: list[str], renames: dict[str, str] | None = None, standardize: bool = False) -> DataFrame:
+    """``df`` with its map column replaced by one column per key, named by the key (or its rename).
+
+    A key absent from a row gives NULL.  With ``standardize``, absent and
+    null-like values become the sentinel.  Values are looked up in one expression,
+    so thousands of keys stay quick to plan.
+    """
+    def value(key: Column) -> Column:
+        found = F.col(map_name)[key]
+        return standardize_null(found) if standardize else found
+
+    quoted = lambda name: "`" + name.replace("`", "``") + "`"
+    others = [quoted(c) for c in df.columns if c != map_name]
+    looked_up = df.withColumn(map_name, F.transform(F.lit(keys) if keys else F.array().cast("array<string>"), value))
+    return looked_up.selectExpr(*others, *(f"{quoted(map_name)}[{i}] AS {quoted((renames or {}).get(k, k))}" for i, k in enumerate(keys)))
 
 
 MEASURES = {

@@ -98,18 +98,15 @@ def section_dimension(
     """One row per page with the section; one column per key found on any page."""
     pages = pages_with_section(docs, section).select("result_id", F.col("system_info")[section].alias("_s"))
     keys = keys if keys is not None else discover_keys(pages, F.col("_s"))
-    wide = pages.select("result_id", *widen_map(F.col("_s"), keys, renames))
-    if standardize:
-        wide = wide.select(*[standardize_null(F.col(f"`{c}`")).alias(c) for c in wide.columns])
-    return wide
+    named = pages.withColumn("result_id", standardize_null(F.col("result_id"))) if standardize else pages
+    return widen_map(named, "_s", keys, renames, standardize)
 
 
 def titled_table(docs: DataFrame, map_name: str, keys: list[str] | None = None) -> DataFrame:
     """One row per extracted page; one column per title found on any page, standardised."""
     pages = docs.filter(~F.col("failed")).select("result_id", F.col(map_name).alias("_m"))
     keys = keys if keys is not None else discover_keys(pages, F.col("_m"))
-    wide = pages.select("result_id", *widen_map(F.col("_m"), keys))
-    return wide.select(*[standardize_null(F.col(f"`{c}`")).alias(c) for c in wide.columns])
+    return widen_map(pages.withColumn("result_id", standardize_null(F.col("result_id"))), "_m", keys, standardize=True)
 
 
 def run_facts(facts: DataFrame, runs: DataFrame, tuning: str) -> DataFrame:
