@@ -87,9 +87,11 @@ def token_pieces(counter: TokenCounter, text: bytes, longest: int) -> Iterator[t
     """(first token, tokens, text) of a document cut to at most ``longest`` tokens each, ends of text included."""
     whole, end = text.decode("utf-8", "replace"), counter.end_of_text
     n = counter.count(whole)
-    parts = [whole] if n < longest else counter.parts(whole, longest - 1)
+    if n < longest:
+        yield 0, n + 1, (whole + end).encode("utf-8", "replace")
+        return
     first = 0
-    for part in parts:
+    for part in counter.parts(whole, longest - 1):
         n = counter.count(part)
         yield first, n + 1, (part + end).encode("utf-8", "replace")
         first += n
