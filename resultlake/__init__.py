@@ -6,4 +6,4 @@ dimensions, workload tags and wide analytical datasets.  Every step is a
 DataFrame transformation, so Catalyst plans it and it scales with the cluster.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
