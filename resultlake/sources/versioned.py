@@ -9,6 +9,9 @@ removing them is left to the operator's retention policy.
 Every landing folder has a warehouse of its own.  A job marked ``stored_as``
 replaces its table there; other jobs read the table through ``current``, in this
 session or a later one.
+
+A table can be given to SQL users as a view in Spark's catalog (``publish_view``).
+The view shows one version, and every later write of the table moves it on.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import time
 import uuid
 from collections.abc import Callable
 from functools import wraps
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -27,6 +31,9 @@ from resultlake.session import warehouse_root
 
 Job = Callable[[SparkSession, str], DataFrame]
 
+# View property that names the table a view shows.
+SHOWN_TABLE = "resultlake.table"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -64,9 +71,46 @@ def write_version(df: DataFrame, table_path: str, partition_by: str | None = Non
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(version)
+    if _shown_table(df.sparkSession, view_name(df.sparkSession, table_path)) == table_path:
+        publish_view(df.sparkSession, table_path)
     return version
 
 
+def view_name(spark: SparkSession, table_path: str) -> str:
+    """Quoted catalog name of a table's view: ``dwd/notes`` is shown as ``dwd_notes`` in the current database.
+
+    The database is part of the name, so that a temporary view of one session never hides the stored one.
+    """
+    name = "_".join(table_path.rstrip("/").split("/")[-2:]).replace("`", "``")
+    return f"`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
+def _shown_table(spark: SparkSession, view: str) -> str | None:
+    if not spark.catalog.tableExists(view):
+        return None
+    return next((r.value for r in spark.sql(f"SHOW TBLPROPERTIES {view}").collect() if r.key == SHOWN_TABLE), None)
+
+
+def publish_view(spark: SparkSession, table_path: str) -> str:
+    """Show the table's newest version as a view in Spark's catalog, open to every session, and return the view's name.
+
+    Partitions are named one by one, since Spark would read a folder ``suite=02030`` as a number.
+    """
+    version = committed_versions(spark, table_path)[-1]
+    fs, jvm = _fs(spark, version)
+    folders = sorted(name for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(version)) if "=" in (name := status.getPath().getName()))
+    parts = [f"SELECT {_text(unquote(value))} AS `{column}`, * FROM parquet.`{version}/{column}={value}`" for column, value in (f.split("=", 1) for f in folders)]
+    shown = " UNION ALL ".join(parts) or f"SELECT * FROM parquet.`{version}`"
+    view = view_name(spark, table_path)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({_text(SHOWN_TABLE)} = {_text(table_path)}) AS {shown}")
+    return view
+
+
+def _text(value: str) -> str:
+    """A SQL text literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def read_version(spark: SparkSession, version: str) -> DataFrame:
     """A version as it was written.  A column that it is partitioned by is text and comes first.
 

@@ -8,10 +8,11 @@ import tempfile
 
 import pytest
 
-from resultlake.plans import analytics, datasets, dwd, profiling, reconcile, tdm
+from resultlake.plans import analytics, datasets, dwd, portal, profiling, reconcile, tdm, tracing
 from resultlake.plans.ods import load_clean_catalog
 from resultlake.plans.reports import load_documents
 from resultlake.sources.tables import SCHEMAS
+from resultlake.sources.versioned import read_current, warehouse_of, write_version
 from tests.test_catalog_ops import T1, dump_rows
 
 
@@ -128,6 +129,38 @@ def test_datasets(spark, site):
     assert details == sorted([(f"c_r_{i}", w, a) for i in "ad" for w, a, n in (("500.lexer_r", "Parsing", 4), ("501.router_r", None, 2)) for _ in range(n)], key=repr)
 
 
+def test_lost_results(spark, site):
+    assert rows(tracing.trace_lost_results(spark, site)) == [
+        ("s", 0, "c_r_a", None, 1, 6), ("s", 1, "c_r_b", "no software", 0, 0), ("s", 2, "c_r_gone", "no page", 0, 0), ("s", 3, "c_r_d", None, 1, 6),
+    ]
+
+
+def test_portal_views_follow_their_tables(spark, site):
+    found = {(r.view_name, r.column_name): (r.data_type, r.total_rows, r.filled) for r in portal.publish_portal_views(spark, site).collect()}
+    assert {view for view, _ in found} == {job.__name__ for job in portal.PORTAL_JOBS}
+    assert found["dwd_hardware", "enabled"] == ("string", 3, 0) and found["dwd_hardware", "nominal_mhz"] == ("bigint", 3, 2)
+    assert found["dwd_notes", "platform_notes"] == ("string", 3, 3) and found["ods_catalog", "suite"] == ("string", 4, 4)
+    other = spark.newSession()
+    for job in portal.PORTAL_JOBS:
+        view = other.table(job.__name__)
+        assert rows(view) == rows(job(spark, site)) == rows(other.table(job.__name__))
+    notes = f"{warehouse_of(spark, site)}/dwd/notes"
+    before = read_current(spark, notes)
+    write_version(before.limit(0), f"{tempfile.mkdtemp(prefix='elsewhere-')}/dwd/notes")  # the same table of another warehouse
+    assert other.table("dwd_notes").count() == 3
+    write_version(before.selectExpr("*", "'x' AS `new (title)`"), notes)
+    assert rows(other.table("dwd_notes"), "new (title)") == [("x",)] * 3
+    write_version(before, notes)
+
+
+def test_missing_values_rule_in_sql(spark, site):
+    spark.sql(portal.STANDARDIZE_NULL_SQL)
+    values = [None, "", " none ", "\u00a0redacted", "Not Applicable", "NONE", " x ", "<null>", "null's"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    assert [tuple(r) for r in df.select(portal.standardize_null(df.v)).collect()] == [tuple(r) for r in df.selectExpr("standardize_null(v)").collect()]
+    assert [r[0] for r in df.selectExpr("standardize_null(v)").collect()] == ["<null>"] * 5 + ["NONE", " x ", "<null>", "null's"]
+
+
 def test_located_results(spark, site):
     url = "https://results.example.test/c/r/{}"
     assert rows(reconcile.locate_results(spark, site)) == [
