@@ -1,15 +1,15 @@
 """WARC archives in seekable Zstandard bundles.
 
-Each task writes one bundle.  Records are grouped into independent Zstandard frames, and every file ends with
+Records are grouped into independent Zstandard frames, and every file ends with
 the seek table of the Zstandard seekable format, so one record can be read by
 decompressing one frame.  An index maps record identifiers to file, frame and
-offset within the frame.
+offset within the frame.  A task begins a new bundle whenever one has reached
+its size, so bundles stay small enough to read whole, however much a task holds.
 
-Spark's text writer writes the files, so they commit like any other output and
-may lie on any file system Spark reaches.  It ends each value with a separator.
-The separator used here is the character whose UTF-8 bytes are the last three
-bytes of the seek table's magic number: it completes the table at the end of the
-file, and between frames it is the content of a skippable frame.
+Spark's text writer writes the files, one bundle each, so they commit like any
+other output and may lie on any file system Spark reaches.  It ends each file with
+a separator.  The separator used here is the character whose UTF-8 bytes are the
+last three bytes of the seek table's magic number, so it completes the table.
 
 Records with equal payloads of at least ``MIN_SHARED`` bytes are stored once, by
 the smallest key; the others are revisit records that refer to it.
@@ -28,10 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultlake.session import fresh_path, ship_package, stage
+from resultlake.sources.files import open_store
 
 MIN_SHARED = 100
 # Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 1 << 20
+# Compressed bytes after which a bundle is closed.
+BUNDLE_BYTES = 32 << 20
 SEPARATOR = "꒏"
 SKIPPABLE = 0x184D2A5E
 SEEKABLE_MAGIC = 0x8F92EAB1
@@ -81,35 +84,45 @@ def seek_table(bundle: bytes) -> list[tuple[int, int, int]]:
     return frames
 
 
-def _frames(records: Iterator[bytes]) -> Iterator[bytes]:
-    """Compressed frames followed by the seek table, each lacking the separator that the writer adds."""
+def _frames(records: Iterator[bytes], frame_bytes: int) -> Iterator[tuple[bytes, int]]:
+    """Compressed frames of whole records, each with its size before compression."""
     import zstandard
 
-    gap = len(SEPARATOR.encode())
     compress = zstandard.ZstdCompressor(level=3).compress
-    entries: list[tuple[int, int]] = []
-
-    def closed(parts: list[bytes]) -> bytes:
-        raw = b"".join(parts)
-        frame = compress(raw)
-        entries.extend([(len(frame), len(raw)), (8 + gap, 0)])
-        return frame + struct.pack("<II", SKIPPABLE, gap)
-
-    open_parts, held = [], 0
+    parts, held = [], 0
     for record in records:
-        open_parts.append(record)
+        parts.append(record)
         held += len(record)
-        if held >= FRAME_BYTES:
-            yield closed(open_parts)
-            open_parts, held = [], 0
-    if open_parts:
-        yield closed(open_parts)
-    if entries:
-        table = b"".join(struct.pack("<II", *e) for e in entries) + struct.pack("<IBI", len(entries), 0, SEEKABLE_MAGIC)
-        yield (struct.pack("<II", SKIPPABLE, len(table)) + table)[:-gap]
-
-
-def write_bundles(pages: DataFrame, path: str, payload: str = "html", key: str = "page_id", uri: str = "url") -> None:
+        if held >= frame_bytes:
+            yield compress(b"".join(parts)), held
+            parts, held = [], 0
+    if parts:
+        yield compress(b"".join(parts)), held
+
+
+def _bundles(frames: Iterator[tuple[bytes, int]], bundle_bytes: int) -> Iterator[bytes]:
+    """Frames followed by their seek table, lacking the separator that the writer adds."""
+
+    def closed(parts: list[tuple[bytes, int]]) -> bytes:
+        table = b"".join(struct.pack("<II", len(frame), size) for frame, size in parts) + struct.pack("<IBI", len(parts), 0, SEEKABLE_MAGIC)
+        whole = [*(frame for frame, _ in parts), struct.pack("<II", SKIPPABLE, len(table)), table[: -len(SEPARATOR.encode())]]
+        return b"".join(whole)
+
+    parts, held = [], 0
+    for frame, size in frames:
+        parts.append((frame, size))
+        held += len(frame)
+        if held >= bundle_bytes:
+            yield closed(parts)
+            parts, held = [], 0
+    if parts:
+        yield closed(parts)
+
+
+def write_bundles(
+    pages: DataFrame, path: str, payload: str = "html", key: str = "page_id", uri: str = "url",
+    frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES,
+) -> None:
     """Write a record per row of ``pages`` to bundles in the new folder ``path``."""
     ship_package()
     body = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
@@ -128,11 +141,12 @@ def write_bundles(pages: DataFrame, path: str, payload: str = "html", key: str =
                     kind = "revisit" if first else "response"
                     yield record_bytes(f"urn:record:{r.id}", kind, r.uri, r.digest, r.length, first, b"" if first else r.payload)
 
-        for frame in _frames(records()):
-            yield pd.DataFrame({"frame": [frame]})
+        for content in _bundles(_frames(records(), frame_bytes), bundle_bytes):
+            yield pd.DataFrame({"bundle": [content]})
 
     marked = described.join(revisits, ["key", "digest"], "left").select("id", "uri", "digest", "length", "first", "payload")
-    marked.mapInPandas(bundle, "frame binary").select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    bundles = marked.mapInPandas(bundle, "bundle binary").select(F.col("bundle").cast("string"))
+    bundles.write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_bundles(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
@@ -161,33 +175,29 @@ def read_bundles(spark: SparkSession, path: str, with_payload: bool = True) -> D
                         ))
                     yield pd.DataFrame(rows, columns=[c.split()[0] for c in RECORD.split(", ")])
 
-    return _bundle_files(spark, path).mapInPandas(records, RECORD)
-
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content").mapInPandas(records, RECORD)
 
-def _bundle_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "content")
 
+def fetch_records(places: DataFrame) -> DataFrame:
+    """``(record_id, record)`` for rows of an index (the INDEX columns).
 
-def fetch_records(spark: SparkSession, path: str, places: DataFrame) -> DataFrame:
-    """``(record_id, record)`` for rows of an index (the INDEX columns), decompressing only the frames that hold them."""
+    Tasks open the bundles at the frames that hold the records and read nothing else of them, on any file system that pyarrow reaches.
+    """
     ship_package()
-    wanted = places.groupBy("bundle").agg(F.collect_list(F.struct("record_id", "frame", "offset", "length")).alias("wanted"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import zstandard
 
         for batch in batches:
-            for content, rows in zip(batch["content"], batch["wanted"]):
-                frames, found = seek_table(content), []
-                opened: dict[int, bytes] = {}
-                for r in sorted(rows, key=lambda r: r["frame"]):
-                    if r["frame"] not in opened:
-                        start, stored, size = frames[r["frame"]]
-                        opened = {r["frame"]: zstandard.ZstdDecompressor().decompress(content[start : start + stored], max_output_size=size)}
-                    found.append((r["record_id"], opened[r["frame"]][r["offset"] : r["offset"] + r["length"]]))
-                yield pd.DataFrame(found, columns=["record_id", "record"])
-
-    return _bundle_files(spark, path).join(wanted, F.col("path") == F.col("bundle")).mapInPandas(cut, "record_id string, record binary")
+            for (bundle, frame_at), rows in batch.groupby(["bundle", "frame_at"]):
+                store, name = open_store(bundle)
+                with store.open_input_file(name) as file:
+                    file.seek(frame_at)
+                    frame = zstandard.ZstdDecompressor().stream_reader(file).read(int((rows["offset"] + rows["length"]).max()))
+                yield pd.DataFrame({"record_id": rows["record_id"], "record": [frame[at : at + n] for at, n in zip(rows["offset"], rows["length"])]})
+
+    wanted = places.select("record_id", "bundle", "frame_at", "offset", "length").repartition("bundle", "frame_at")
+    return wanted.mapInPandas(cut, "record_id string, record binary")
 
 
 def page_archive(spark: SparkSession, input_dir: str) -> DataFrame:
