@@ -113,7 +113,6 @@ class TokenCounter:
             counts.clear()
         return total
 
-
     def parts(self, text: str, most: int) -> Iterator[str]:
         """The text cut into parts of at most ``most`` tokens each, between words where it can be."""
         cuts, at = [], 0
@@ -125,7 +124,7 @@ class TokenCounter:
         tokens = 0
         while waiting:
             piece = waiting.pop()
-            count = self.count(piece)
+            count = self.counts.get(piece) or self.count(piece)
             if count > most:  # one very long word
                 middle = len(piece) // 2
                 waiting += [piece[middle:], piece[:middle]]
