@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from resultlake.operators import html_tree
 from resultlake.operators.html_tree import Document
 from resultlake.operators.report_extract import extract_page
 
@@ -141,3 +142,11 @@ def test_a_repeated_section_adds_its_keys_and_keys_lose_outer_dots_and_spaces():
     sections = dict(extract_page(page)["system_info"])
     before = dict(dict(extract_page(COMBINED)["system_info"])["hardware"])
     assert dict(sections["hardware"]) == {"extra_key": "yes", **before}
+
+
+def test_attributes_that_cells_share_are_parsed_once(monkeypatch):
+    parsed, parse = [], html_tree._attrs
+    monkeypatch.setattr(html_tree, "_attrs", lambda raw: parsed.append(raw) or parse(raw))
+    row = '<tr><td class="bm">x</td>' + '<td class="basecol">1</td>' * 50 + "</tr>"
+    doc = extract_page(COMBINED.replace("<tbody><tr><td class=\"bm\">", f"<tbody>{row * 20}<tr><td class=\"bm\">"))
+    assert len(doc["result_tables"]["base"]) == 21 and len(parsed) == len(set(parsed))
