@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from resultlake.operators import html_tree
 from resultlake.operators.html_tree import Document
 from resultlake.operators.report_extract import extract_page
+from resultlake.plans.reports import report_documents
 
 COMBINED = """
 <table class="titlebarcontainer">
@@ -150,3 +155,15 @@ def test_attributes_that_cells_share_are_parsed_once(monkeypatch):
     row = '<tr><td class="bm">x</td>' + '<td class="basecol">1</td>' * 50 + "</tr>"
     doc = extract_page(COMBINED.replace("<tbody><tr><td class=\"bm\">", f"<tbody>{row * 20}<tr><td class=\"bm\">"))
     assert len(doc["result_tables"]["base"]) == 21 and len(parsed) == len(set(parsed))
+
+
+def test_pages_of_a_single_row_group_are_parsed_by_many_tasks(spark):
+    # Made-up landings: 200 pages in one partition, one of them fetched again with other content.
+    first, later = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [(f"results/s/HTML/r{i}.html", first, COMBINED) for i in range(200)] + [("results/s/HTML/r7.html", later, SPLIT)]
+    pages = spark.createDataFrame(rows, "path string, fetched_at timestamp_ntz, html string").coalesce(1)
+    docs = report_documents(pages)
+    assert docs.select("path").distinct().count() == docs.count() == 200
+    assert [r.hardware_vendor for r in docs.where("result_id = 'r7'").collect()] == ["Zed & Co"]
+    found = docs.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(found) > spark.sparkContext.defaultParallelism and max(r["count"] for r in found) < 40
