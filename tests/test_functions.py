@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from urllib.parse import urljoin
 
 from hypothesis import given, settings
@@ -56,6 +57,13 @@ def test_standardize_null_is_case_sensitive_and_keeps_other_values_untrimmed(spa
     assert twice == one_column(spark, values, standardize_null)
 
 
+def test_standardize_null_takes_no_longer_for_white_space_inside_a_text(spark):
+    values = ["x" + " " * 300_000 + "y", " " * 300_000 + "none", " " * 300_000 + "x"]
+    began = time.monotonic()
+    assert one_column(spark, values, standardize_null) == [values[0], "<null>", values[2]]
+    assert time.monotonic() - began < 8
+
+
 def test_text_forms(spark):
     assert one_column(spark, ["  Max.  Power (W) "], collapse_ws) == ["Max. Power (W)"]
     assert one_column(spark, [" Not\n Run "], remove_ws) == ["NotRun"]
