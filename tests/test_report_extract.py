@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
+import weakref
 
 from pyspark.sql import functions as F
 
@@ -140,6 +142,18 @@ def test_tree_text_and_class_lookup():
     assert doc.first("div", "c") is None
 
 
+def test_a_parsed_page_leaves_memory_with_its_last_use():
+    gc.disable()
+    try:
+        page = Document("<div><p>text</p></div>")
+        assert page.first("p").text() == "text"
+        held = weakref.ref(page)
+        del page
+        assert held() is None
+    finally:
+        gc.enable()
+
+
 def test_a_repeated_section_adds_its_keys_and_keys_lose_outer_dots_and_spaces():
     # A made-up second hardware table, with a key that has dots and spaces around it.
     more = "<table><thead><tr><th>Hardware</th></tr></thead><tbody><tr><th> . Extra Key: . </th><td>yes</td></tr></tbody></table>"
